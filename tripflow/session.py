@@ -35,12 +35,11 @@ def build_session(master: str = "local[*]", app: str = "tripflow", **conf: str)
     return builder.getOrCreate()
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for a job's own outputs under the cluster's checkpoint dir.
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder for checkpoints and job outputs: ``spark.checkpoint.dir``.
 
-    The shared folder comes from ``spark.checkpoint.dir``.  When the session
-    names none (a local test session), one is made under the system temp dir
-    and recorded in the session, so later calls share it.
+    When the session names none (a local test session), one is made under the
+    system temp dir and recorded in the session, so later calls share it.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
@@ -49,4 +48,30 @@ def work_dir(spark: SparkSession, name: str) -> str:
         base = tempfile.mkdtemp(prefix="tripflow-")
         spark.conf.set("spark.checkpoint.dir", base)
         spark.sparkContext.setCheckpointDir(base)
-    return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+    return base
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run of a job under the checkpoint root."""
+    return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per session).
+
+    Jobs that run Python on executors (the trip tracker, the replay source)
+    call this; it zips the package into the work folder and adds it with
+    ``addPyFile``, the same as ``--py-files`` at submit time.
+    """
+    if spark.conf.get("tripflow.shipped", "false") == "true":
+        return
+    import shutil
+
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    target = work_dir(spark, "pyfiles")
+    os.makedirs(target, exist_ok=True)
+    archive = shutil.make_archive(
+        os.path.join(target, "tripflow"), "zip", root_dir=os.path.dirname(pkg), base_dir=os.path.basename(pkg)
+    )
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set("tripflow.shipped", "true")
