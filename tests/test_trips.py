@@ -88,7 +88,11 @@ def test_small_buckets_give_same_trips(spark):
     df = _frame(spark, rows)
     a = sessionize(df, GAP, dedup=True).orderBy("trip_id").collect()
     b = sessionize(df, GAP, dedup=True, bucket_ms=GAP + 1).orderBy("trip_id").collect()
-    assert a == b
+    assert len(a) == len(b)
+    for x, y in zip(a, b):
+        # Sums of doubles may differ in the last bit when slices change.
+        assert abs(x.speed_avg - y.speed_avg) <= 1e-9 * max(1.0, abs(y.speed_avg))
+        assert x.asDict() | {"speed_avg": 0} == y.asDict() | {"speed_avg": 0}
 
 
 def test_overspeed_counts_readings_over_limit(spark):

@@ -83,6 +83,10 @@ def union_envelopes(spark: SparkSession, base: str) -> DataFrame:
 # -- the live trip tracker ------------------------------------------------------------
 
 
+# Replays of landed hours refresh the current-trips table once per replayed day.
+REPLAY_UPSERT_EVERY = 24
+
+
 def _trip_table(spark: SparkSession, root: str) -> KeyedTable:
     return KeyedTable(spark, root, CHANGELOG, "trip_id", CL.upsert, buckets=16)
 
@@ -96,39 +100,40 @@ def track_topic(
     trigger: str | None = None,
     delay: str = "2 minutes",
     timeout_ms: int = 120_000,
+    upsert_every: int = 1,
 ) -> str:
     """Run the topic tracking job over the landed topic, one micro-batch per arrival hour.
 
-    Two queries share the replayed topic: one sets rejected records aside in a
-    quarantine table; the other drops late and repeated readings, folds
-    trips and, per micro-batch, appends the reports to the changelog (one
-    folder per batch, rewritten on retry), upserts them into the
-    current-trips table by trip_id and prints them.  Offsets, dedup keys and
-    open trips live in the checkpoints under ``out``; running again with the
-    same ``out`` continues where the last run stopped.  ``stop_after=k`` ends
-    the run after batch ``k``.  Returns ``out``.
+    Two queries read the topic: one sets rejected records aside in a
+    quarantine table; the other drops late and repeated readings, folds trips
+    and, per micro-batch, appends the reports to the changelog (one folder per
+    batch, rewritten on retry) and prints them.  The current-trips table is
+    brought up to date from the changelog every ``upsert_every`` batches and
+    when the run ends; the upsert rule does not depend on how batches are
+    grouped, so the table is the same either way, and a restart picks up the
+    batches the table has not seen yet.  Offsets, dedup keys and open trips
+    live in the checkpoints under ``out``; running again with the same ``out``
+    continues where the last run stopped.  ``stop_after=k`` ends the run after
+    batch ``k``.  Returns ``out``.
     """
     configure(spark)
     out = out or work_dir(spark, "topic-tracking")
     path = table_path(base, C.TOPIC)
     limit = -1 if stop_after is None else stop_after + 1
-
-    def topic(tag: str) -> DataFrame:
-        return replay_stream(spark, path, "timestamp", f"{out}/_cursor_{tag}", unit="hour", max_batches=limit)
-
-    classified = R.classify(topic_envelope(topic("trips")))
-    reports = track_trips(R.accepted(classified), delay=delay, timeout_ms=timeout_ms)
+    topic = replay_stream(spark, path, "timestamp", f"{out}/_cursor_trips", unit="hour", max_batches=limit)
+    reports = track_trips(R.accepted(R.classify(topic_envelope(topic))), delay=delay, timeout_ms=timeout_ms)
     table = _trip_table(spark, f"{out}/trips")
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
         try:
             rows.write.mode("overwrite").parquet(batch_dir(f"{out}/changelog", batch_id))
-            table.upsert(rows, batch_id)
             if console:
                 rows.show(20, truncate=False)
         finally:
             rows.unpersist()
+        if (batch_id + 1) % upsert_every == 0:
+            apply_changelog(spark, table, f"{out}/changelog", batch_id)
 
     # Rejects do not depend on batch boundaries: a plain file stream of the
     # same records feeds the quarantine table.
@@ -146,14 +151,38 @@ def track_topic(
             run_until_idle(q1, q2)
         finally:
             spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", prev)
+    apply_changelog(spark, table, f"{out}/changelog")
     return out
 
 
+def apply_changelog(spark: SparkSession, table: KeyedTable, changelog: str, upto: int | None = None) -> None:
+    """Upsert the changelog batches the table has not applied yet (up to ``upto``)."""
+    done = table.last_batch()
+    try:
+        log = spark.read.parquet(changelog)
+    except Exception:
+        return
+    pending = log.where(F.col("batch_id") > done)
+    if upto is not None:
+        pending = pending.where(F.col("batch_id") <= upto)
+    newest = pending.agg(F.max("batch_id")).first()[0]
+    if newest is not None:
+        table.upsert(pending.select(*CHANGELOG_COLUMNS), int(newest))
+
+
 def _tracking_dir(spark: SparkSession, base: str) -> str:
-    """Stable folder of the live job for this input, so that later calls continue it."""
+    """Stable folder of the live job for this input and code, so that later calls continue it."""
     import hashlib
 
-    tag = hashlib.md5(os.path.abspath(base).encode("utf-8")).hexdigest()[:12]
+    from tripflow.streaming import tracker
+
+    h = hashlib.md5(os.path.abspath(base).encode("utf-8"))
+    for module in (tracker, R):
+        with open(module.__file__, "rb") as fh:
+            h.update(fh.read())
+    with open(__file__, "rb") as fh:
+        h.update(fh.read())
+    tag = h.hexdigest()[:12]
     return os.path.join(checkpoint_root(spark), f"topic-tracking-{tag}")
 
 
@@ -163,13 +192,13 @@ def _current_trips(spark: SparkSession, out: str) -> DataFrame:
 
 def topic_trip_tracking(spark: SparkSession, base: str) -> DataFrame:
     """Live job: the current-trips table after the whole topic has streamed through."""
-    out = track_topic(spark, base, _tracking_dir(spark, base))
+    out = track_topic(spark, base, _tracking_dir(spark, base), upsert_every=REPLAY_UPSERT_EVERY)
     return _current_trips(spark, out)
 
 
 def trip_report_changelog(spark: SparkSession, base: str) -> DataFrame:
     """Every report the live job emitted, with the micro-batch that emitted it."""
-    out = track_topic(spark, base, _tracking_dir(spark, base))
+    out = track_topic(spark, base, _tracking_dir(spark, base), upsert_every=REPLAY_UPSERT_EVERY)
     return spark.read.parquet(f"{out}/changelog").select(*CHANGELOG_COLUMNS)
 
 
@@ -180,8 +209,8 @@ def resume_trip_tracking(spark: SparkSession, base: str, stop_after: int = 100)
     checkpoint; the result equals an unbroken run.
     """
     out = work_dir(spark, "topic-resume")
-    track_topic(spark, base, out, stop_after=stop_after, console=False)
-    track_topic(spark, base, out, console=False)
+    track_topic(spark, base, out, stop_after=stop_after, console=False, upsert_every=REPLAY_UPSERT_EVERY)
+    track_topic(spark, base, out, console=False, upsert_every=REPLAY_UPSERT_EVERY)
     return _current_trips(spark, out)
 
 
