@@ -27,6 +27,7 @@ from tripflow.sources.replay import replay_stream
 from tripflow.sources.tables import read_table, stream_table, table_path
 from tripflow.streaming.runner import batch_dir, run_until_idle, start, state_partitions
 from tripflow.streaming.sessions import sessionize_stream as gap_trips_stream
+from tripflow.streaming.tracker import idle_timeout_trips as idle_trips
 from tripflow.streaming.tracker import track_trips
 
 
@@ -158,10 +159,9 @@ def track_topic(
 def apply_changelog(spark: SparkSession, table: KeyedTable, changelog: str, upto: int | None = None) -> None:
     """Upsert the changelog batches the table has not applied yet (up to ``upto``)."""
     done = table.last_batch()
-    try:
-        log = spark.read.parquet(changelog)
-    except Exception:
+    if not os.path.isdir(changelog):
         return
+    log = spark.read.schema(CHANGELOG).parquet(changelog)
     pending = log.where(F.col("batch_id") > done)
     if upto is not None:
         pending = pending.where(F.col("batch_id") <= upto)
@@ -199,7 +199,7 @@ def topic_trip_tracking(spark: SparkSession, base: str) -> DataFrame:
 def trip_report_changelog(spark: SparkSession, base: str) -> DataFrame:
     """Every report the live job emitted, with the micro-batch that emitted it."""
     out = track_topic(spark, base, _tracking_dir(spark, base), upsert_every=REPLAY_UPSERT_EVERY)
-    return spark.read.parquet(f"{out}/changelog").select(*CHANGELOG_COLUMNS)
+    return spark.read.schema(CHANGELOG).parquet(f"{out}/changelog").select(*CHANGELOG_COLUMNS)
 
 
 def resume_trip_tracking(spark: SparkSession, base: str, stop_after: int = 100) -> DataFrame:
@@ -214,6 +214,41 @@ def resume_trip_tracking(spark: SparkSession, base: str, stop_after: int = 100)
     return _current_trips(spark, out)
 
 
+def idle_timeout_trips(spark: SparkSession, base: str, idle_ms: int = 5_000, wait_s: float = 120.0) -> DataFrame:
+    """Running trips per device that close after a wall-clock silence.
+
+    The topic copy streams through in one batch; the query then keeps
+    ticking every second until every open trip has timed out (or ``wait_s``
+    passes) and returns every report, RUNNING and FINISHED, with its batch.
+    """
+    import time
+
+    configure(spark)
+    out = work_dir(spark, "idle-trips")
+    reports = idle_trips(R.parse_events(topic_envelope(stream_table(spark, base, C.TOPIC, max_files_per_trigger=1))), idle_ms)
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+            batch_dir(f"{out}/changelog", batch_id)
+        )
+
+    q = start(reports, f"{out}/_checkpoint", deliver, trigger="1 second")
+    try:
+        # Processing-time timeouts keep the query busy, so wait on the output:
+        # done once every trip seen so far has its FINISHED report.
+        deadline = time.time() + wait_s
+        while time.time() < deadline and q.isActive:
+            time.sleep(1.0)
+            if not os.path.isdir(f"{out}/changelog"):
+                continue
+            log = spark.read.schema(CHANGELOG).parquet(f"{out}/changelog")
+            if log.groupBy("trip_id").agg(F.max("expired").alias("done")).agg(F.min("done")).first()[0]:
+                break
+    finally:
+        q.stop()
+    return spark.read.schema(CHANGELOG).parquet(f"{out}/changelog").select(*CHANGELOG_COLUMNS)
+
+
 def sessionize_stream(spark: SparkSession, base: str, gap: str = "2 minutes", delay: str = "2 minutes") -> DataFrame:
     """Gap trips computed on the replayed topic in append mode, each emitted once."""
     configure(spark)
