@@ -54,14 +54,24 @@ def classify(envelope: DataFrame, from_text: bool = False) -> DataFrame:
     )
 
 
+def keep_rows(classified: DataFrame, keep: Column, columns: list[str]) -> DataFrame:
+    """Rows of a classified frame where ``keep`` holds, with the given columns."""
+    # A plain filter on ``reason`` would be pushed below the projection that
+    # parses the line, so every row would be parsed once for the filter and
+    # again for the output.  Exploding a one-element array (or nothing) keeps
+    # the parse in a single projection, where shared parts are computed once.
+    row = F.struct(*[F.col(c) for c in columns])
+    return classified.select(F.explode(F.when(keep, F.array(row))).alias("_r")).select("_r.*")
+
+
 def accepted(classified: DataFrame) -> DataFrame:
     """Typed readings of the rows that passed every rule."""
-    return classified.where(F.col("reason").isNull()).select(*READING_COLUMNS)
+    return keep_rows(classified, F.col("reason").isNull(), READING_COLUMNS)
 
 
 def rejected(classified: DataFrame) -> DataFrame:
     """The envelope of each rejected row with the first rule it broke."""
-    return classified.where(F.col("reason").isNotNull()).select(*ENVELOPE_COLUMNS, "reason")
+    return keep_rows(classified, F.col("reason").isNotNull(), [*ENVELOPE_COLUMNS, "reason"])
 
 
 def parse_events(envelope: DataFrame, from_text: bool = False) -> DataFrame:

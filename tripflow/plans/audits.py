@@ -87,7 +87,7 @@ def device_clock_check(spark: SparkSession, base: str, ahead_ms: int = 1000, sta
 def arrival_lag_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Arrival-lag quantiles per topic partition, to choose the watermark delay."""
     c = C.topic_classified(spark, base)
-    return A.lag_quantiles(c.where(F.col("reason").isNull()))
+    return A.lag_quantiles(R.keep_rows(c, F.col("reason").isNull(), ["partition", "event_time", "arrival_time"]))
 
 
 def hourly_active_devices_approx(spark: SparkSession, base: str) -> DataFrame:

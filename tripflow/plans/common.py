@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.operators.readings import classify, tag_source
+from tripflow.operators.readings import accepted, classify, tag_source
 from tripflow.session import configure, work_dir
 from tripflow.sources.envelope import file_envelope, shard_envelope, topic_envelope
 from tripflow.sources.tables import read_table
@@ -18,7 +18,7 @@ INDEX = "trip_index"
 
 
 def topic_records(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(configure(spark), base, TOPIC)
+    return read_table(configure(spark), base, TOPIC, spread=True)
 
 
 def topic_classified(spark: SparkSession, base: str) -> DataFrame:
@@ -27,16 +27,15 @@ def topic_classified(spark: SparkSession, base: str) -> DataFrame:
 
 
 def topic_readings(spark: SparkSession, base: str) -> DataFrame:
-    c = topic_classified(spark, base)
-    return c.where(c.reason.isNull()).select("device_id", "event_time", "speed", "arrival_time")
+    return accepted(topic_classified(spark, base))
 
 
 def shard_classified(spark: SparkSession, base: str) -> DataFrame:
-    return classify(shard_envelope(read_table(configure(spark), base, SHARDS)))
+    return classify(shard_envelope(read_table(configure(spark), base, SHARDS, spread=True)))
 
 
 def file_classified(spark: SparkSession, base: str) -> DataFrame:
-    return classify(file_envelope(read_table(configure(spark), base, FILES)), from_text=True)
+    return classify(file_envelope(read_table(configure(spark), base, FILES, spread=True)), from_text=True)
 
 
 def source_classified(spark: SparkSession, base: str) -> dict[str, DataFrame]:
@@ -49,10 +48,7 @@ def source_classified(spark: SparkSession, base: str) -> dict[str, DataFrame]:
 
 
 def tagged_readings(spark: SparkSession, base: str) -> list[DataFrame]:
-    out = []
-    for name, c in source_classified(spark, base).items():
-        out.append(tag_source(c.where(c.reason.isNull()), name))
-    return out
+    return [tag_source(accepted(c), name) for name, c in source_classified(spark, base).items()]
 
 
 def write_and_read(df: DataFrame, spark: SparkSession, name: str, path: str | None = None) -> DataFrame:

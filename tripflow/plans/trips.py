@@ -88,7 +88,7 @@ def file_trip_backfill(spark: SparkSession, base: str, gap_ms: int = TR.DEFAULT_
     """
     out = out or work_dir(spark, "file-backfill")
     c = C.file_classified(spark, base)
-    rejects = c.where(F.col("reason").isNotNull()).select(
+    rejects = R.rejected(c).select(
         F.col("partition").alias("file_path"), F.col("offset").cast("long").alias("line_number"), "reason"
     )
     rejects.write.mode("overwrite").parquet(f"{out}/rejects")

@@ -15,10 +15,21 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """A landed Parquet table as a DataFrame."""
+def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """A landed Parquet table as a DataFrame.
+
+    With ``spread``, a table whose scan yields fewer partitions than the
+    cluster has cores (a large file written as one row group, say) is dealt
+    round-robin over the cores first, so that expensive per-row parsing runs
+    in parallel.  Scans that are already wide are left alone.
+    """
     configure(spark)
-    return spark.read.parquet(table_path(base_dir, name))
+    df = spark.read.parquet(table_path(base_dir, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
