@@ -2,8 +2,8 @@
 
 Every text gets a 64-bit key. The key's leading bits point into a directory; the directory doubles until
 no bucket holds more than `bucket_rows` texts or its entries use `max_depth` bits. The index is written to
-the shared checkpoint folder in key order, so each of its files holds a range of buckets and a task that
-owns the range reads only those. Inside a bucket, texts whose keys collide are told apart by comparing
+the shared checkpoint folder bucket by bucket, in key order: one task owns a bucket, which is a range of
+keys. Inside a bucket, texts whose keys collide are told apart by comparing
 their bytes.
 """
 
@@ -50,7 +50,7 @@ def directory(counts: dict[int, int], bucket_rows: int, max_depth: int) -> list[
 
 
 def exact_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", bucket_rows: int = 1_000_000, max_depth: int = 12
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", bucket_rows: int = 8192, max_depth: int = 12
 ) -> DataFrame:
     """One row per row of `docs`: its id, `keep_id`, `group_size`, `kept` and `text_sha256`.
 
@@ -70,7 +70,7 @@ def exact_duplicates(
         entries.groupBy("key", "body", "text_sha256")
         .agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
         .select(bucket.alias("bucket"), "key", "text_sha256", "keep_id", "group_size")
-        .repartitionByRange("bucket", "key")
+        .repartition("bucket")
         .sortWithinPartitions("bucket", "key"),
         "dedup-index",
     )
