@@ -122,7 +122,9 @@ class Mix:
             "first", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_slots") - 1, F.lit(_SLOT_RUN).cast("long")))
         )
         last = F.least(F.col("first") + (_SLOT_RUN - 1), F.col("n_slots") - 1)
-        slots = runs.repartition("key", "first").withColumn("slot", F.explode(F.sequence("first", last)))
+        # Few rows that grow by thousands: a given number of partitions keeps Spark from merging them into one.
+        tasks = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        slots = runs.repartition(tasks, "key", "first").withColumn("slot", F.explode(F.sequence("first", last)))
         slots = slots.withColumn("lap", F.floor(F.col("slot") / F.col("n_blocks")))
         at = permuted(F.col("first_slot") + F.col("slot"), F.col("all_slots"), F.lit(self.seed))
         own_seed = F.xxhash64(F.lit(self.seed), "key", "lap")
@@ -144,7 +146,8 @@ class Mix:
         times = self.slots().groupBy("key", "block").agg(F.count("*").alias("times"))
         first = F.greatest(F.col("block") * width - start, F.lit(0))
         end = F.least((F.col("block") + 1) * width - start, size)
-        return covered.join(times, ["key", "block"]).select(
+        # Both sides grow with the corpus, so neither may be broadcast.
+        return covered.join(times.hint("merge"), ["key", "block"]).select(
             "key", "start", first.alias("from_word"), (end - first).alias("words"), "times"
         )
 
@@ -155,7 +158,7 @@ class Mix:
         own = taken.withColumn("has_words", F.lit(True))
         return (
             self.placed.withColumn("has_words", F.col("size") > 0)
-            .join(own, ["key", "start", "has_words"], "left")
+            .join(own.hint("merge"), ["key", "start", "has_words"], "left")
             .join(self.sources, "key")
             .select("id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
         )

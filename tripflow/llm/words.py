@@ -55,23 +55,29 @@ def batches(texts: Sequence[str | None], max_bytes: int = 1 << 20) -> Iterator[t
 
 class Words:
     """The words of some texts: `hashes`, byte bounds `starts` and `ends` in `data`, and for text i the
-    words `bounds[i]` to `bounds[i + 1]`."""
+    words `bounds[i]` to `bounds[i + 1]`. `gaps` says which bytes part words."""
 
-    def __init__(self, texts: list[bytes], lower: bool = False):
+    def __init__(self, texts: list[bytes], lower: bool = False, gaps: np.ndarray = _IS_SPACE):
         self.data = np.frombuffer(b" ".join(texts) + b" ", dtype=np.uint8)
         if lower:
             self.data = _LOWER[self.data]
-        space = _IS_SPACE[self.data]
+        space = gaps[self.data]
         before = np.concatenate(([True], space[:-1]))
         self.starts = np.flatnonzero(before & ~space)
         self.ends = np.flatnonzero(~before & space)
         up, down = _power_tables(len(self.data) + 1)
         sums = np.zeros(len(self.data) + 1, dtype=np.uint64)
         np.cumsum(_BYTE_VALUES[self.data] * up[: len(self.data)], out=sums[1:])
-        self.hashes = mix((sums[self.ends] - sums[self.starts]) * down[self.starts])
+        self._sums, self._down = sums, down
+        self.hashes = self.prefixes(len(self.data))
         sizes = np.fromiter((len(t) + 1 for t in texts), dtype=np.int64, count=len(texts))
         self.bounds = np.searchsorted(self.starts, np.concatenate(([0], np.cumsum(sizes))))
 
+    def prefixes(self, n: int) -> np.ndarray:
+        """Hash of each word's first n bytes."""
+        ends = np.minimum(self.starts + n, self.ends)
+        return mix((self._sums[ends] - self._sums[self.starts]) * self._down[self.starts])
+
 
 def ngrams(hashes: np.ndarray, n: int) -> np.ndarray:
     """Hash of the n words from each position on; the last n - 1 positions are left out."""
