@@ -17,7 +17,7 @@ from html import unescape
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tripflow.llm.tables import read_table
+from tripflow.llm.tables import read_table, written
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|button|svg|iframe|head)\b.*?(?:</\1\s*>|\Z)"""
@@ -129,13 +129,15 @@ def main_texts(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
     )
     depth = F.length("path") - F.length(F.replace("path", F.lit("/")))
     whole = votes.where("path = ''").select("_host", F.col("score").alias("whole"))
-    winners = (
+    winners = written(
         votes.join(whole, "_host")
         .where(F.col("score") >= _MOST * F.col("whole"))
         .groupBy("_host")
-        .agg(F.max_by("path", F.struct(depth, "score", "path")).alias("_path"))
+        .agg(F.max_by("path", F.struct(depth, "score", "path")).alias("_path")),
+        "host-paths",
     )
-    # One short row for each host: Spark broadcasts them if their measured size allows, and else sorts.
+    # One short row for each host. As they are written, Spark knows their size before it plans the join, and
+    # sends them to the pages only if they are small.
     return (
         pages.withColumn("_host", host)
         .join(winners, "_host", "left")

@@ -184,7 +184,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, may_learn: Column, per_l
     pick = F.xxhash64("doc_id", F.lit("toxicity"))
     chosen = [usable.where(F.col("toxic") == label).orderBy(pick, "doc_id").limit(per_label) for label in (0, 1)]
     ids = F.broadcast(chosen[0].unionAll(chosen[1]))
-    return docs.select("doc_id", "text").join(ids, "doc_id").orderBy(pick, "doc_id").select("text", "toxic").toPandas()
+    sample = docs.select("doc_id", "text", pick.alias("pick")).join(ids, "doc_id").toPandas()
+    return sample.sort_values(["pick", "doc_id"], ignore_index=True)
 
 
 def with_toxicity(docs: DataFrame, network: Network, text_col: str = "text") -> DataFrame:

@@ -39,7 +39,7 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"], _powers["down"]
 
 
-def batches(texts: Sequence[str | None], max_bytes: int = 1 << 20) -> Iterator[tuple[int, list[bytes]]]:
+def batches(texts: Sequence[str | None], max_bytes: int = 1 << 17) -> Iterator[tuple[int, list[bytes]]]:
     """Split texts into runs of about max_bytes, as (index of the first, UTF-8 bytes); null is empty."""
     first, held, size = 0, [], 0
     for i, text in enumerate(texts):
