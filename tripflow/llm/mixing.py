@@ -163,6 +163,27 @@ class Mix:
             .select("id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
         )
 
+    def texts(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+        """The rows of `docs` with the words that the mix takes of their texts, white space and all.
+
+        A text that is taken again gives another row; one that isn't taken gives none.
+        """
+        taken = self.pieces().groupBy("key", "start").agg(F.sort_array(F.collect_list(F.struct("from_word", "words", "times"))).alias("taken"))
+        rows = self.placed.where("size > 0").join(taken, ["key", "start"]).select("order", "taken").dropDuplicates(["order"])
+        words = F.regexp_extract_all(text_col, F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
+        lap = F.col("lap")
+        slices = F.transform(
+            F.filter("taken", lambda p: p["times"] >= lap), lambda p: F.slice("all_words", (p["from_word"] + 1).cast("int"), p["words"].cast("int"))
+        )
+        return (
+            docs.withColumn("order", F.xxhash64(F.lit(self.seed), id_col, text_col))
+            .join(rows, "order")
+            .withColumn("all_words", words)
+            .withColumn("lap", F.explode(F.sequence(F.lit(1).cast("long"), F.array_max(F.transform("taken", lambda p: p["times"])))))
+            .withColumn(text_col, F.array_join(F.flatten(slices), ""))
+            .select(*docs.columns)
+        )
+
 
 def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of each document the mix of all sources takes, at weights 5, 2 and 1 in turn."""

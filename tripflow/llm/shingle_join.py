@@ -24,7 +24,7 @@ from tripflow.llm.components import components
 from tripflow.llm.tables import read_table, written
 from tripflow.llm.words import Words, batches, mix, ngrams
 
-_BITS = 2048
+_COUNTERS = 1 << 22
 
 
 def shingle_sets(texts: Sequence[str | None], n: int = 5) -> Iterator[np.ndarray]:
@@ -45,8 +45,12 @@ def set_name(grams: np.ndarray) -> int:
 
 
 def bitmap(grams: np.ndarray) -> bytes:
-    """One bit for the parity of each part of the n-grams: two sets differ in at least as many n-grams as bits."""
-    return np.packbits(np.bincount((grams % np.uint64(_BITS)).astype(np.int64), minlength=_BITS) & 1).tobytes()
+    """One bit for the parity of each part of the n-grams: two sets differ in at least as many n-grams as bits.
+
+    It has 256 bits or two to four for each n-gram, a power of two. XOR of its halves gives half the bits.
+    """
+    bits = max(256, 2 << len(grams).bit_length())
+    return np.packbits(np.bincount((grams & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1, bitorder="little").tobytes()
 
 
 def prefix_keys(grams: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
@@ -72,14 +76,30 @@ def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * both >= percent * (len(a) + len(b) - both)
 
 
-def _may_be_similar(size_a, size_b, bits_a, bits_b, percent: int) -> np.ndarray:
-    """False only for sets that differ in more n-grams than similar ones of their sizes can."""
-    differ = np.bitwise_count(bits_a ^ bits_b).sum(axis=-1)
-    return (100 + percent) * differ.astype(np.int64) <= (100 - percent) * (size_a + size_b)
-
-
-def _bits(column) -> np.ndarray:
-    return np.frombuffer(b"".join(column), dtype=np.uint64).reshape(len(column), _BITS // 64)
+class Bitmaps:
+    """Bitmaps of many sets, by length, each also at half its length."""
+
+    def __init__(self, column: Sequence[bytes], size: np.ndarray):
+        self.size, self.length = size, np.fromiter(map(len, column), dtype=np.int64, count=len(column))
+        self.row = np.zeros(len(column), dtype=np.int64)
+        self.full, self.half = {}, {}
+        for length in np.unique(self.length).tolist():
+            own = np.flatnonzero(self.length == length)
+            self.row[own] = np.arange(len(own))
+            self.full[length] = bits = np.frombuffer(b"".join(column[i] for i in own), dtype=np.uint64).reshape(len(own), -1)
+            self.half[length] = bits[:, : bits.shape[1] // 2] ^ bits[:, bits.shape[1] // 2 :]
+
+    def may_be_similar(self, i: np.ndarray, j: np.ndarray, percent: int) -> np.ndarray:
+        """False only for sets that differ in more n-grams than similar ones of their sizes can; sets i may
+        not be larger than sets j."""
+        out = np.ones(len(j), dtype=bool)
+        for length in self.full:
+            for longer, of_j in ((length, self.full), (2 * length, self.half)):
+                at = np.flatnonzero((self.length[i] == length) & (self.length[j] == longer))
+                for part in np.array_split(at, len(at) * length // (1 << 24) + 1) if len(at) else ():
+                    differ = np.bitwise_count(self.full[length][self.row[i[part]]] ^ of_j[longer][self.row[j[part]]]).sum(axis=1, dtype=np.int64)
+                    out[part] = (100 + percent) * differ <= (100 - percent) * (self.size[i[part]] + self.size[j[part]])
+        return out
 
 
 class ShingleJoin:
@@ -122,8 +142,12 @@ class ShingleJoin:
                     [part.column(0), part.column(1), pa.array(name, pa.int64()), pa.array(size, pa.int64()), pa.array(bits, pa.binary()), pa.nulls(k, pa.int64())], names
                 )
                 if sets:
-                    grams, seen = np.unique(np.concatenate(list(sets.values())), return_counts=True)
-                    often = seen >= max(2, frequent_share * len(sets))
+                    least = max(2, frequent_share * len(sets))
+                    grams = np.concatenate(list(sets.values()))
+                    counter = (grams & np.uint64(_COUNTERS - 1)).astype(np.int32)
+                    grams = grams[(np.bincount(counter, minlength=_COUNTERS) >= least)[counter]]
+                    grams, seen = np.unique(grams, return_counts=True)
+                    often = seen >= least
                     k = int(often.sum())
                     yield pa.RecordBatch.from_arrays(
                         [pa.nulls(k, part.column(0).type), pa.nulls(k, pa.int64()), pa.array(grams[often].view(np.int64)), pa.nulls(k, pa.int64()), pa.nulls(k, pa.binary()), pa.array(seen[often], pa.int64())], names
@@ -162,19 +186,28 @@ class ShingleJoin:
 
         def rule_out(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for p in parts:
-                if len(p):
-                    may = _may_be_similar(p["size_a"].to_numpy(), p["size_b"].to_numpy(), _bits(p["bits_a"]), _bits(p["bits_b"]), percent)
-                    yield p.loc[may, ["a", "b"]]
+                bitmaps = Bitmaps([*p["bits_a"], *p["bits_b"]], np.concatenate((p["size_a"], p["size_b"])))
+                a, b = np.arange(len(p)), np.arange(len(p)) + len(p)
+                swap = bitmaps.size[a] > bitmaps.size[b]
+                yield p.loc[bitmaps.may_be_similar(np.where(swap, b, a), np.where(swap, a, b), percent), ["a", "b"]]
 
         return sized.join(side("a"), "a").join(side("b"), "b").mapInPandas(rule_out, "a long, b long")
 
     def links(self, pairs: DataFrame) -> DataFrame:
         """Those of the pairs whose texts are similar."""
         n, percent = self.n, self.percent
-        needed = pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct().join(self.sets, "name")
+        # As these are written, Spark knows before it plans the join whether they are few enough to send to the
+        # texts. If not, it brings the texts to them.
+        needed = written(
+            pairs.select(F.explode(F.array("a", "b")).alias("name"))
+            .distinct()
+            .join(self.sets, "name")
+            .select("name", "row.id", "row.text_key"),
+            "candidate-rows",
+        )
         texts = written(
             self.docs.withColumn("text_key", F.xxhash64("text"))
-            .join(needed.select("name", "row.id", "row.text_key"), ["id", "text_key"])
+            .join(needed, ["id", "text_key"])
             .select("name", "text")
             .dropDuplicates(["name"]),
             "candidate-texts",
@@ -212,19 +245,23 @@ class ShingleJoin:
             if not len(p):
                 return
             key, name, own, size = (p[c].to_numpy() for c in ("key", "name", "own", "size"))
-            bits, ends = _bits(p["bits"]), np.append(np.flatnonzero(key[1:] != key[:-1]) + 1, len(p))
-            found: set[tuple[int, int]] = set()
-            start = 0
-            for end in ends.tolist():
-                for i in range(start, end - 1):
-                    # Rows are in order of size, so those near enough in size follow at once.
-                    stop = i + 1 + int(np.searchsorted(size[i + 1 : end], 100 * size[i] // percent, "right"))
-                    other = np.flatnonzero(own[i + 1 : stop] != own[i]) + i + 1
-                    if len(other):
-                        other = other[_may_be_similar(size[i], size[other], bits[i], bits[other], percent)]
-                        found.update((min(name[i], b), max(name[i], b)) for b in name[other])
+            bitmaps = Bitmaps(p["bits"].tolist(), size)
+            # Rows are in order of key and size, so those near enough in size follow at once.
+            of_key = np.cumsum(np.append(0, key[1:] != key[:-1])) << 40
+            every = np.arange(len(p))
+            counts = np.searchsorted(of_key + size, of_key + 100 * size // percent, "right") - every - 1
+            found, start, sums = [], 0, np.cumsum(counts)
+            while start < len(p):
+                before = sums[start] - counts[start]
+                end = max(start + 1, int(np.searchsorted(sums, before + (1 << 20), "right")))
+                some = counts[start:end]
+                i = np.repeat(every[start:end], some)
+                j = i + 1 + np.arange(len(i)) - np.repeat(np.cumsum(some) - some, some)
+                i, j = (x[own[i] != own[j]] for x in (i, j))
+                may = bitmaps.may_be_similar(i, j, percent)
+                found.append(np.sort(np.stack((name[i[may]], name[j[may]]), axis=1), axis=1))
                 start = end
-            yield pd.DataFrame(list(found), columns=["a", "b"], dtype="int64")
+            yield pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
 
         return rows.mapInPandas(compare, "a long, b long").distinct()
 
