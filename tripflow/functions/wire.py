@@ -23,12 +23,13 @@ from pyspark.sql import functions as F
 REJECT_REASONS = ("bad_encoding", "missing_field", "bad_time", "bad_speed")
 
 FIELD_SEPARATOR = ";"
-# Accepted event-time text: date, time and one to three fraction digits.
-TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{1,3}$"
+# Accepted event-time text: date, time and one to three fraction digits. "\z" ends a pattern, as "$" would
+# also match before a last line end.
+TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{1,3}\z"
 # Accepted speed text after trimming: plain decimal or exponent notation.
-SPEED_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+SPEED_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 # Leading or trailing white space, carriage returns included.
-EDGE_SPACE = r"^\s+|\s+$"
+EDGE_SPACE = r"^\s+|\s+\z"
 
 
 def is_valid_utf8(payload: Column) -> Column:

@@ -186,7 +186,7 @@ def probes(shard: DataFrame, as_of: str | None = None) -> DataFrame:
     record's arrival time.
     """
     text = F.col("data").cast("string")
-    probe = F.coalesce(is_valid_utf8(F.col("data")), F.lit(False)) & text.rlike("^testData-[0-9]+$")
+    probe = F.coalesce(is_valid_utf8(F.col("data")), F.lit(False)) & text.rlike(r"^testData-[0-9]+\z")
     created = F.substring(text, 10, 1 << 20).try_cast("long")
     ref = F.col(as_of) if as_of else F.col("approximate_arrival_timestamp")
     records = shard.dropDuplicates(["shard_id", "sequence_number"])

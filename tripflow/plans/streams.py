@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from tripflow.operators import readings as R
 from tripflow.operators import trips as TR
 from tripflow.plans import common as C
 from tripflow.schemas import CHANGELOG, CHANGELOG_COLUMNS, DEVICE_STATUS, ENVELOPE_COLUMNS, READING_COLUMNS, REPORT_COLUMNS
-from tripflow.session import checkpoint_root, configure, work_dir
+from tripflow.session import configure, work_dir
 from tripflow.sinks.files import file_options, report_line, write_topic
 from tripflow.sinks.keyed_table import KeyedTable
 from tripflow.sources.envelope import file_envelope, shard_envelope, topic_envelope
@@ -159,9 +160,12 @@ def track_topic(
 def apply_changelog(spark: SparkSession, table: KeyedTable, changelog: str, upto: int | None = None) -> None:
     """Upsert the changelog batches the table has not applied yet (up to ``upto``)."""
     done = table.last_batch()
-    if not os.path.isdir(changelog):
-        return
-    log = spark.read.schema(CHANGELOG).parquet(changelog)
+    try:
+        log = spark.read.schema(CHANGELOG).parquet(changelog)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return  # no batch has emitted a report yet
     pending = log.where(F.col("batch_id") > done)
     if upto is not None:
         pending = pending.where(F.col("batch_id") <= upto)
@@ -170,35 +174,19 @@ def apply_changelog(spark: SparkSession, table: KeyedTable, changelog: str, upto
         table.upsert(pending.select(*CHANGELOG_COLUMNS), int(newest))
 
 
-def _tracking_dir(spark: SparkSession, base: str) -> str:
-    """Stable folder of the live job for this input and code, so that later calls continue it."""
-    import hashlib
-
-    from tripflow.streaming import tracker
-
-    h = hashlib.md5(os.path.abspath(base).encode("utf-8"))
-    for module in (tracker, R):
-        with open(module.__file__, "rb") as fh:
-            h.update(fh.read())
-    with open(__file__, "rb") as fh:
-        h.update(fh.read())
-    tag = h.hexdigest()[:12]
-    return os.path.join(checkpoint_root(spark), f"topic-tracking-{tag}")
-
-
 def _current_trips(spark: SparkSession, out: str) -> DataFrame:
     return _trip_table(spark, f"{out}/trips").read().select(*REPORT_COLUMNS)
 
 
 def topic_trip_tracking(spark: SparkSession, base: str) -> DataFrame:
     """Live job: the current-trips table after the whole topic has streamed through."""
-    out = track_topic(spark, base, _tracking_dir(spark, base), upsert_every=REPLAY_UPSERT_EVERY)
+    out = track_topic(spark, base, work_dir(spark, "topic-tracking"), upsert_every=REPLAY_UPSERT_EVERY)
     return _current_trips(spark, out)
 
 
 def trip_report_changelog(spark: SparkSession, base: str) -> DataFrame:
     """Every report the live job emitted, with the micro-batch that emitted it."""
-    out = track_topic(spark, base, _tracking_dir(spark, base), upsert_every=REPLAY_UPSERT_EVERY)
+    out = track_topic(spark, base, work_dir(spark, "topic-tracking"), upsert_every=REPLAY_UPSERT_EVERY)
     return spark.read.schema(CHANGELOG).parquet(f"{out}/changelog").select(*CHANGELOG_COLUMNS)
 
 
@@ -360,7 +348,7 @@ def publish_lines_to_topic(spark: SparkSession, base: str, fmt: str = "parquet")
     ``fmt="kafka"`` sends to a broker; the default writes a landed copy.
     """
     lines = read_table(configure(spark), base, C.FILES)
-    text = F.regexp_replace(F.col("value"), "\r$", "")
+    text = F.regexp_replace(F.col("value"), r"\r\z", "")
     records = lines.select(F.encode(F.substring_index(text, ";", 1), "UTF-8").alias("key"), F.encode(text, "UTF-8").alias("value"))
     return _published(spark, records, "published-lines", fmt)
 

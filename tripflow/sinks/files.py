@@ -18,6 +18,8 @@ def file_options(fmt: str) -> dict[str, str]:
     opts = {"timestampFormat": TIMESTAMP_FORMAT}
     if fmt == "csv":
         opts["header"] = "true"
+        # The CSV writer trims strings unless told not to.
+        opts["ignoreLeadingWhiteSpace"] = opts["ignoreTrailingWhiteSpace"] = "false"
     return opts
 
 

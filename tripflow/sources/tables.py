@@ -35,18 +35,20 @@ def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = Fal
 def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A landed Parquet table read as a file stream.
 
-    The file source needs a folder, so the table's folder is watched with a
-    glob that matches only this table's file(s).
+    The file source needs a folder. A table that is one file is found in its
+    folder by name; a table that is a folder of part files is read as it is.
     """
     configure(spark)
     path = table_path(base_dir, name)
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", os.path.basename(path))
+    table = spark.read.parquet(path)
+    reader = spark.readStream.schema(table.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isdir(path):
-        return reader.parquet(path)
-    return reader.parquet(os.path.dirname(path))
+    folder, _, file_name = path.rstrip("/").rpartition("/")
+    # Spark lists the files, so this also holds behind a URI.
+    if [f.rpartition("/")[2] for f in table.inputFiles()] == [file_name]:
+        return reader.option("pathGlobFilter", file_name).parquet(folder)
+    return reader.parquet(path)
 
 
 def scan_line_files(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
@@ -63,7 +65,7 @@ def scan_line_files(spark: SparkSession, path: str, stream: bool = False) -> Dat
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
     )
-    body = F.regexp_replace(F.col("text"), r"\n$", "")
+    body = F.regexp_replace(F.col("text"), r"\n\z", "")
     return raw.select(
         "file_path",
         F.posexplode(F.split(body, "\n", -1)).alias("pos", "value"),
