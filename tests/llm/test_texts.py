@@ -63,24 +63,43 @@ def test_directory_splits_only_full_buckets():
     assert exact_dedup.directory({0: 5, 1: 5, 2: 1}, bucket_rows=6, max_depth=2) == [0, 1, 2, 2]
 
 
-def test_near_duplicates(docs, no_docs):
+def near_duplicate_groups(texts):
+    """Size of each text's set of 5-word shingles and smallest index that links lead to, by comparing all pairs."""
     sets = []
-    for text in texts():
+    for text in texts:
         words = WORD.findall(lowered(text))
         n = min(5, len(words))
         sets.append({tuple(words[i : i + n]) for i in range(len(words) - n + 1)} if words else set())
     component = list(range(len(sets)))
+    links = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if a and b and 100 * len(a & b) >= 80 * len(a | b)]
     for _ in sets:
-        for i, a in enumerate(sets):
-            for j, b in enumerate(sets):
-                if a and b and 100 * len(a & b) >= 80 * len(a | b):
-                    component[i] = component[j] = min(component[i], component[j])
+        for i, j in links:
+            component[i] = component[j] = min(component[i], component[j])
+    return {i: (len(s), component[i]) for i, s in enumerate(sets)}
+
+
+def test_near_duplicates(docs, no_docs):
+    expected = near_duplicate_groups(texts())
     for share in (0.001, 0.3):  # the second makes many n-grams frequent, so pairs of them are keys
         found = shingle_join.ShingleJoin(docs, frequent_share=share).groups().collect()
-        assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), component[i]) for i, s in enumerate(sets)}
+        assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected
     assert shingle_join.ShingleJoin(no_docs).groups().count() == 0
 
 
+def test_large_group_of_near_copies(spark):
+    """Most copies are too far from one another and only linked through others."""
+    rng = random.Random(5)
+    base = [f"w{rng.randrange(500)}" for _ in range(150)]
+    copies = []
+    for k in range(120):
+        copy = list(base)
+        for _ in range(k % 6):
+            copy[rng.randrange(len(copy))] = f"v{rng.randrange(500)}"
+        copies.append(" ".join(copy))
+    found = shingle_join.ShingleJoin(spark.createDataFrame(list(enumerate(copies)), "doc_id long, text string")).groups().collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == near_duplicate_groups(copies)
+
+
 def test_repeated_passages(docs, no_docs):
     lists = [WORD.findall(t or "") for t in texts()]
     runs = Counter(tuple(w[i : i + 35]) for w in lists for i in range(len(w) - 34))

@@ -8,7 +8,8 @@ similar sets differ in fewer places than the extended prefix has gaps, so they s
 
 Sets that share a key are candidates. Sizes and bitmaps rule out most, the texts themselves decide. To keep
 a large group of copies from being compared pair by pair, each set first meets two others of each of its
-keys; only sets that are still apart after that are compared with all others of the key.
+keys. Under keys of more than three sets, those still apart then meet the one most like them, and only where
+that leaves likely pairs apart are all of these decided.
 """
 
 from __future__ import annotations
@@ -47,9 +48,10 @@ def set_name(grams: np.ndarray) -> int:
 def bitmap(grams: np.ndarray) -> bytes:
     """One bit for the parity of each part of the n-grams: two sets differ in at least as many n-grams as bits.
 
-    It has 256 bits or two to four for each n-gram, a power of two. XOR of its halves gives half the bits.
+    It has a power of two of bits, at least 256 and 1.5 for each n-gram: unlike sets differ in nearly half of
+    them, similar ones in far fewer. XOR of its halves gives half the bits.
     """
-    bits = max(256, 2 << len(grams).bit_length())
+    bits = max(256, 1 << (3 * len(grams) // 2).bit_length())
     return np.packbits(np.bincount((grams & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1, bitorder="little").tobytes()
 
 
@@ -89,16 +91,16 @@ class Bitmaps:
             self.full[length] = bits = np.frombuffer(b"".join(column[i] for i in own), dtype=np.uint64).reshape(len(own), -1)
             self.half[length] = bits[:, : bits.shape[1] // 2] ^ bits[:, bits.shape[1] // 2 :]
 
-    def may_be_similar(self, i: np.ndarray, j: np.ndarray, percent: int) -> np.ndarray:
-        """False only for sets that differ in more n-grams than similar ones of their sizes can; sets i may
-        not be larger than sets j."""
-        out = np.ones(len(j), dtype=bool)
+    def leeway(self, i: np.ndarray, j: np.ndarray, percent: int) -> np.ndarray:
+        """Higher for sets that are more alike. Negative only for sets that differ in more n-grams than similar
+        ones of their sizes can; sets i may not be larger than sets j."""
+        out = np.zeros(len(j), dtype=np.int64)
         for length in self.full:
             for longer, of_j in ((length, self.full), (2 * length, self.half)):
                 at = np.flatnonzero((self.length[i] == length) & (self.length[j] == longer))
                 for part in np.array_split(at, len(at) * length // (1 << 24) + 1) if len(at) else ():
                     differ = np.bitwise_count(self.full[length][self.row[i[part]]] ^ of_j[longer][self.row[j[part]]]).sum(axis=1, dtype=np.int64)
-                    out[part] = (100 + percent) * differ <= (100 - percent) * (self.size[i[part]] + self.size[j[part]])
+                    out[part] = (100 - percent) * (self.size[i[part]] + self.size[j[part]]) - (100 + percent) * differ
         return out
 
 
@@ -175,7 +177,7 @@ class ShingleJoin:
 
         listed = self.docs.select("text").mapInArrow(keys, "key long, name long")
         of_key = Window.partitionBy("key")
-        return listed.select("key", "name", F.min("name").over(of_key).alias("low"), F.max("name").over(of_key).alias("high")).where("low != high")
+        return listed.select("key", "name", F.min("name").over(of_key).alias("low"), F.max("name").over(of_key).alias("high")).where("low != high").distinct()
 
     def likely(self, pairs: DataFrame) -> DataFrame:
         """Those of the pairs (a, b) that sizes and bitmaps leave."""
@@ -189,7 +191,7 @@ class ShingleJoin:
                 bitmaps = Bitmaps([*p["bits_a"], *p["bits_b"]], np.concatenate((p["size_a"], p["size_b"])))
                 a, b = np.arange(len(p)), np.arange(len(p)) + len(p)
                 swap = bitmaps.size[a] > bitmaps.size[b]
-                yield p.loc[bitmaps.may_be_similar(np.where(swap, b, a), np.where(swap, a, b), percent), ["a", "b"]]
+                yield p.loc[bitmaps.leeway(np.where(swap, b, a), np.where(swap, a, b), percent) >= 0, ["a", "b"]]
 
         return sized.join(side("a"), "a").join(side("b"), "b").mapInPandas(rule_out, "a long, b long")
 
@@ -222,11 +224,22 @@ class ShingleJoin:
         side = lambda x: texts.select(F.col("name").alias(x), F.col("text").alias(f"text_{x}"))
         return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(decide, "a long, b long")
 
-    def still_apart(self, shared: DataFrame, groups: DataFrame) -> DataFrame:
-        """Likely pairs (a, b) of sets that share a key but no group so far."""
+    @staticmethod
+    def long_lists(shared: DataFrame) -> DataFrame:
+        """Those rows of `shared` whose keys have more than three sets: of fewer, all pairs have met. Of keys
+        with the same sets, such as those of one passage, one is enough."""
+        mark = lambda seed: F.bit_xor(F.xxhash64("name", F.lit(seed))).alias(f"mark_{seed}")
+        lists = shared.groupBy("key").agg(F.count("*").alias("n"), mark(1), mark(2)).where("n > 3")
+        return shared.join(lists.groupBy("n", "mark_1", "mark_2").agg(F.min("key").alias("key")).select("key"), "key").select("key", "name")
+
+    def still_apart(self, listed: DataFrame, groups: DataFrame, nearest: bool) -> DataFrame:
+        """Likely pairs (a, b) of sets that share a key but no group so far, with `left_out` false.
+
+        With `nearest`, only the likeliest partner of each set under each key; a key that has other likely
+        pairs is then named by a row with `left_out` true and the key as a and b."""
         percent = self.percent
         group = F.coalesce("component", "name")
-        placed = shared.join(groups.withColumnRenamed("node", "name"), "name", "left").select("key", "name", group.alias("own"))
+        placed = listed.join(groups.withColumnRenamed("node", "name"), "name", "left").select("key", "name", group.alias("own"))
         mixed = placed.groupBy("key").agg(F.min("own").alias("first"), F.max("own").alias("last")).where("first != last").select("key")
         rows = placed.join(mixed, "key").join(self.sets.select("name", "size", "bits"), "name")
         rows = rows.repartition("key").sortWithinPartitions("key", "size", "name")
@@ -250,7 +263,7 @@ class ShingleJoin:
             of_key = np.cumsum(np.append(0, key[1:] != key[:-1])) << 40
             every = np.arange(len(p))
             counts = np.searchsorted(of_key + size, of_key + 100 * size // percent, "right") - every - 1
-            found, start, sums = [], 0, np.cumsum(counts)
+            found, more, start, sums = [], [], 0, np.cumsum(counts)
             while start < len(p):
                 before = sums[start] - counts[start]
                 end = max(start + 1, int(np.searchsorted(sums, before + (1 << 20), "right")))
@@ -258,12 +271,23 @@ class ShingleJoin:
                 i = np.repeat(every[start:end], some)
                 j = i + 1 + np.arange(len(i)) - np.repeat(np.cumsum(some) - some, some)
                 i, j = (x[own[i] != own[j]] for x in (i, j))
-                may = bitmaps.may_be_similar(i, j, percent)
-                found.append(np.sort(np.stack((name[i[may]], name[j[may]]), axis=1), axis=1))
+                leeway = bitmaps.leeway(i, j, percent)
+                i, j, leeway = (x[leeway >= 0] for x in (i, j, leeway))
+                if nearest:
+                    kept = np.zeros(len(i), dtype=bool)
+                    for side in (i, j):
+                        order = np.lexsort((-leeway, side))
+                        kept[order[np.append(True, np.diff(side[order]) != 0)[: len(order)]]] = True
+                    more.append(np.unique(key[i[~kept]]))
+                    i, j = i[kept], j[kept]
+                found.append(np.sort(np.stack((name[i], name[j]), axis=1), axis=1))
                 start = end
-            yield pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
+            yield pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"]).assign(left_out=False)
+            if more:
+                keys = np.unique(np.concatenate(more))
+                yield pd.DataFrame({"a": keys, "b": keys, "left_out": True})
 
-        return rows.mapInPandas(compare, "a long, b long").distinct()
+        return rows.mapInPandas(compare, "a long, b long, left_out boolean").distinct()
 
     def groups(self) -> DataFrame:
         """One row per row of the documents: its id, `n_shingles` and `component_id`, the smallest id of all
@@ -272,8 +296,15 @@ class ShingleJoin:
         met = shared.select("name", F.explode(F.array("low", "high")).alias("other")).where("name != other")
         first = met.select(F.least("name", "other").alias("a"), F.greatest("name", "other").alias("b")).distinct()
         links = written(self.links(written(self.likely(first), "pairs")), "links")
-        more = written(self.still_apart(shared, components(links)), "pairs")
-        found = components(links.unionAll(self.links(more)))
+        found = components(links)
+        listed = written(self.long_lists(shared), "long-lists")
+        for nearest in (True, False):
+            pairs = written(self.still_apart(listed, found, nearest), "pairs")
+            links = self.links(pairs.where("NOT left_out").select("a", "b"))
+            found = components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionAll(links))
+            listed = listed.join(pairs.where("left_out").select(F.col("a").alias("key")), "key", "left_semi")
+            if nearest and listed.isEmpty():
+                break
         named = self.rows.join(found.withColumnRenamed("node", "name"), "name", "left").select(
             "id", "size", F.when(F.col("size") > 0, F.coalesce("component", "name")).alias("own")
         )
