@@ -156,22 +156,24 @@ def merge_summaries(partials: DataFrame) -> DataFrame:
     return merged.select(*SUMMARY_COLUMNS)
 
 
-def to_reports(summaries: DataFrame, status: str = RUNNING) -> DataFrame:
-    """Shape trip summaries into the eleven-column report with the given status."""
-    if status not in (RUNNING, FINISHED):
-        raise ValueError(f"status must be {RUNNING} or {FINISHED}")
+def to_reports(summaries: DataFrame, status: str | Column = RUNNING) -> DataFrame:
+    """Shape trip summaries into the eleven-column report, all with the given status or each with its own."""
+    if isinstance(status, str):
+        if status not in (RUNNING, FINISHED):
+            raise ValueError(f"status must be {RUNNING} or {FINISHED}")
+        status = F.lit(status)
     return summaries.select(
         "trip_id",
         "device_id",
         (F.col("end_ms") - F.col("start_ms")).alias("duration_ms"),
         F.col("num_events").cast("long").alias("num_events"),
-        F.lit(status == FINISHED).alias("expired"),
+        (status == FINISHED).alias("expired"),
         "speed_max",
         "speed_min",
         (F.col("speed_sum") / F.col("num_events")).alias("speed_avg"),
         from_millis(F.col("start_ms")).alias("start_time"),
         from_millis(F.col("end_ms")).alias("end_time"),
-        F.lit(status).alias("status"),
+        status.alias("status"),
     ).select(*REPORT_COLUMNS)
 
 

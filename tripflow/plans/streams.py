@@ -24,7 +24,7 @@ from tripflow.sinks.files import file_options, report_line, write_topic
 from tripflow.sinks.keyed_table import KeyedTable
 from tripflow.sources.envelope import file_envelope, shard_envelope, topic_envelope
 from tripflow.sources.envelope import union_envelopes as merge_envelopes
-from tripflow.sources.replay import replay_stream
+from tripflow.sources.replay import batch_keys, replay_stream
 from tripflow.sources.tables import read_table, stream_table, table_path
 from tripflow.streaming.runner import batch_dir, run_until_idle, start, state_partitions
 from tripflow.streaming.sessions import sessionize_stream as gap_trips_stream
@@ -140,19 +140,19 @@ def track_topic(
     # Rejects do not depend on batch boundaries: a plain file stream of the
     # same records feeds the quarantine table.
     rejects = R.rejected(R.classify(topic_envelope(stream_table(spark, base, C.TOPIC))))
-    with state_partitions(spark, path):
-        q1 = start(reports, f"{out}/_checkpoint_trips", deliver, trigger=trigger)
+    # A run cut short may not end with a batch that has no data but moves the watermark: an unbroken run has
+    # none there. After the last hour both have one. A query takes this setting when it starts.
+    setting = "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = spark.conf.get(setting)
+    if stop_after is not None and limit < len(batch_keys(spark.read.parquet(path), "timestamp")):
+        spark.conf.set(setting, "false")
+    try:
+        with state_partitions(spark, path):
+            q1 = start(reports, f"{out}/_checkpoint_trips", deliver, trigger=trigger)
+    finally:
+        spark.conf.set(setting, before)
     q2 = start(rejects, f"{out}/_checkpoint_rejects", fmt="parquet", path=f"{out}/quarantine", available_now=True)
-    if stop_after is None:
-        run_until_idle(q1, q2)
-    else:
-        # No watermark-only batch may run at the cut, or batch ids would shift.
-        prev = spark.conf.get("spark.sql.streaming.noDataMicroBatches.enabled")
-        spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
-        try:
-            run_until_idle(q1, q2)
-        finally:
-            spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", prev)
+    run_until_idle(q1, q2)
     apply_changelog(spark, table, f"{out}/changelog")
     return out
 
