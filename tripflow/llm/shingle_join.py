@@ -15,6 +15,7 @@ that leaves likely pairs apart are all of these decided.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
@@ -104,6 +105,21 @@ class Bitmaps:
         return out
 
 
+@contextmanager
+def bloom_filters(spark: SparkSession) -> Iterator[None]:
+    """Let Spark filter one side of a shuffled join by a Bloom filter of the other, whatever their sizes."""
+    settings = {"enabled": "true", "applicationSideScanSizeThreshold": "0", "creationSideThreshold": "1TB"}
+    names = {f"spark.sql.optimizer.runtime.bloomFilter.{k}": v for k, v in settings.items()}
+    before = {name: spark.conf.get(name) for name in names}
+    try:
+        for name, value in names.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 class ShingleJoin:
     """`groups` has the result; the other methods are its steps."""
 
@@ -199,21 +215,22 @@ class ShingleJoin:
         """Those of the pairs whose texts are similar."""
         n, percent = self.n, self.percent
         # As these are written, Spark knows before it plans the join whether they are few enough to send to the
-        # texts. If not, it brings the texts to them.
+        # texts. If not, it sends Bloom filters of at most 8 MB and shuffles the texts that pass.
         needed = written(
             pairs.select(F.explode(F.array("a", "b")).alias("name"))
             .distinct()
             .join(self.sets, "name")
-            .select("name", "row.id", "row.text_key"),
+            .select("name", "size", "row.id", "row.text_key"),
             "candidate-rows",
         )
-        texts = written(
-            self.docs.withColumn("text_key", F.xxhash64("text"))
-            .join(needed, ["id", "text_key"])
-            .select("name", "text")
-            .dropDuplicates(["name"]),
-            "candidate-texts",
-        )
+        with bloom_filters(needed.sparkSession):
+            texts = written(
+                self.docs.withColumn("text_key", F.xxhash64("text"))
+                .join(needed.where("size > 0"), ["id", "text_key"])  # Spark makes filters of filtered tables only
+                .select("name", "text")
+                .dropDuplicates(["name"]),
+                "candidate-texts",
+            )
 
         def decide(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for p in parts:
