@@ -124,6 +124,16 @@ def test_mix_meets_targets(docs, no_docs):
     assert mixing.Mix(no_docs).taken().count() == 0
 
 
+def test_mixed_texts_have_no_gaps(docs):
+    mix = mixing.Mix(docs, block_words=4)
+    taken = {r.id: r.taken for r in mix.taken().collect()}
+    found = Counter()
+    for r in mix.texts(docs).collect():
+        assert r.text in texts()[r.doc_id]
+        found[r.doc_id] += len(WORD.findall(r.text))
+    assert found == Counter(taken)
+
+
 def test_codec_gives_the_librarys_ids(docs, no_docs):
     from tokenizers import Tokenizer
 

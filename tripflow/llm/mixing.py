@@ -166,21 +166,27 @@ class Mix:
     def texts(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """The rows of `docs` with the words that the mix takes of their texts, white space and all.
 
-        A text that is taken again gives another row; one that isn't taken gives none.
+        Each unbroken run of taken words gives a row, so that no row joins words with a gap between them. Words
+        that are taken again give further rows; a text that isn't taken gives none.
         """
         taken = self.pieces().groupBy("key", "start").agg(F.sort_array(F.collect_list(F.struct("from_word", "words", "times"))).alias("taken"))
         rows = self.placed.where("size > 0").join(taken, ["key", "start"]).select("order", "taken").dropDuplicates(["order"])
         words = F.regexp_extract_all(text_col, F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
-        lap = F.col("lap")
-        slices = F.transform(
-            F.filter("taken", lambda p: p["times"] >= lap), lambda p: F.slice("all_words", (p["from_word"] + 1).cast("int"), p["words"].cast("int"))
-        )
+
+        def runs(lap: Column) -> Column:
+            """Where runs of blocks taken at least `lap` times start and end: at the bounds that no two blocks share."""
+            blocks = F.filter("taken", lambda p: p["times"] >= lap)
+            starts, ends = blocks["from_word"], F.transform(blocks, lambda p: p["from_word"] + p["words"])
+            return F.arrays_zip(F.array_except(starts, ends).alias("start"), F.array_except(ends, starts).alias("end"))
+
+        laps = F.sequence(F.lit(1).cast("long"), F.array_max("taken.times"))
+        cut = lambda all_words, run: F.array_join(F.slice(all_words, (run["start"] + 1).cast("int"), (run["end"] - run["start"]).cast("int")), "")
+        # The array of one array has a text split into words once, not for each run.
+        pieces = F.flatten(F.transform(F.array(words), lambda all_words: F.transform(F.flatten(F.transform(laps, runs)), lambda run: cut(all_words, run))))
         return (
             docs.withColumn("order", F.xxhash64(F.lit(self.seed), id_col, text_col))
             .join(rows, "order")
-            .withColumn("all_words", words)
-            .withColumn("lap", F.explode(F.sequence(F.lit(1).cast("long"), F.array_max(F.transform("taken", lambda p: p["times"])))))
-            .withColumn(text_col, F.array_join(F.flatten(slices), ""))
+            .withColumn(text_col, F.explode(pieces))
             .select(*docs.columns)
         )
 
