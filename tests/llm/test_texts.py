@@ -176,3 +176,17 @@ def test_main_text(spark):
     rows = [(1, "http://a.example/1", page), (2, None, None), (3, "http://a.example/2", "")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     assert {r.page_id: r.text for r in html_text.main_texts(pages).collect()} == {1: "A & B First bold Second", 2: "", 3: ""}
+
+
+def test_main_text_is_the_whole_article(spark):
+    body = "<p>" + "Long text. " * 30
+    usual = f"<body><div class=top>Site</div><article><h1>Title</h1><p>Lead</p><div class=body>{body}</div></article>"
+    table = f"<body><article><h1>Title</h1><p>Lead</p><table><tr><td>{body}</table><p>End</article>"
+    elsewhere = f"<body><article><div class=body>Little</div></article><section><h1>Title</h1>{body}</section>"
+    untagged = f"<body><div class=post><div class=title>Title</div><div class=body>{body}</div></div>"
+    pages = [usual, usual, usual, usual, usual, table, elsewhere, untagged]
+    rows = [(i, "http://a.example/", page) for i, page in enumerate(pages)] + [(8, "http://b.example/", table)]
+    found = html_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    long = ("Long text. " * 30).strip()
+    whole = [f"Title Lead {long}"] * 5 + [f"Title Lead {long} End", f"Little Title {long}", f"Title {long}", f"Title Lead {long} End"]
+    assert [r.text for r in found.orderBy("page_id").collect()] == whole

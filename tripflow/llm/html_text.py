@@ -1,18 +1,19 @@
 """Main text of web pages, from the containers that the pages of a host agree on.
 
 Every page is split into blocks of text, each with the path of containers around it: tags with their
-classes, numbers made equal. A page scores a container by the text inside it, links left out. The scores of
-all pages of a host are added up in Spark, and the deepest path that still holds most of the text wins.
-Pages are then read again and give the text under the winning path. A page without that path goes by its
-own scores.
+classes, numbers made equal. The root of its article is the deepest container around all of the article's
+blocks. A page votes for its root with its text, links left out. The votes of all pages of a host are added
+up in Spark, and the deepest path that holds the roots of most of the text wins. Pages are then read again
+and give all text under the winning path. A page whose article isn't all under that path goes by its own root.
 """
 
 from __future__ import annotations
 
+import os.path
 import re
-from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -35,19 +36,31 @@ JUNK_WORDS = frozenset(
     "disqus footer masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo related "
     "replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+_MARKED = re.compile(r"/(?:article|main)(?![^./])")
+_LONG = 140
+#: Share of a host's text that has to agree on a path.
 _MOST = 0.7
 
 
-def text_blocks(html: str | None) -> Iterator[tuple[str, str, int]]:
-    """(container path, text, characters outside links) of each block that can be part of an article."""
+class Block(NamedTuple):
+    path: str
+    text: str
+    #: Characters outside links.
+    plain: int
+    #: Whether it is a heading of the first level.
+    title: bool
+
+
+def text_blocks(html: str | None) -> Iterator[Block]:
+    """Each block that can be part of an article."""
     stack: list[tuple[str, str, bool]] = []  # tag, path, whether it or a container around it is junk
     held: list[str] = []
-    plain, in_link, at = 0, False, 0
+    plain, in_link, title, at = 0, False, False, 0
 
-    def block() -> Iterator[tuple[str, str, int]]:
+    def block() -> Iterator[Block]:
         text = " ".join(unescape("".join(held)).split())
         if text:
-            yield stack[-1][1] if stack else "", text, plain
+            yield Block(stack[-1][1] if stack else "", text, plain, title)
         held.clear()
 
     html = html or ""
@@ -61,7 +74,7 @@ def text_blocks(html: str | None) -> Iterator[tuple[str, str, int]]:
             in_link = tag == "a" and not token[2] or in_link and tag != "a"
         elif tag:
             yield from block()
-            plain = 0
+            plain, title = 0, tag == "h1" and not token[2]
             if tag not in CONTAINERS:
                 continue
             if token[2]:
@@ -81,27 +94,32 @@ def text_blocks(html: str | None) -> Iterator[tuple[str, str, int]]:
     yield from block()
 
 
-def container_scores(html: str | None) -> Counter[str]:
-    """Characters outside links below each container path; "" stands for the whole page."""
-    scores: Counter[str] = Counter()
-    for path, _, plain in text_blocks(html):
-        while path:
-            scores[path] += plain
-            path = path.rpartition("/")[0]
-        scores[""] += plain
-    return scores
+def covers(path: str, inner: str) -> bool:
+    return inner == path or inner.startswith(f"{path}/")
 
 
-def deepest(scores: Counter[str]) -> str:
-    """The deepest path that holds most of the text; the higher score, then the first name, breaks ties."""
-    return min((p for p in scores if scores[p] >= _MOST * scores[""]), key=lambda p: (-p.count("/"), -scores[p], p), default="")
+def article_root(blocks: list[Block]) -> str | None:
+    """The deepest path around all blocks of the article, its headings included; None without text.
+
+    Blocks that are mostly links don't count. Where article or main elements hold most of the text, short
+    pieces outside them, such as a site's name, count only as the page's title.
+    """
+    prose = [b for b in blocks if 2 * b.plain > len(b.text)] or blocks
+    marked = [b for b in prose if _MARKED.search(b.path)]
+    if 2 * sum(b.plain for b in marked) > sum(b.plain for b in prose):
+        prose = [b for b in prose if b.title or b.plain >= _LONG or _MARKED.search(b.path)]
+    return "/".join(os.path.commonprefix([b.path.split("/") for b in prose])) if prose else None
 
 
 def main_text(html: str | None, path: str | None) -> str:
-    """Blocks under `path`, in page order; under the page's own best container if it has none there."""
+    """All blocks under `path`, in page order; under the page's own root if `path` misses part of its article."""
     blocks = list(text_blocks(html))
-    inside = lambda own: [text for at, text, _ in blocks if at == own or at.startswith(f"{own}/")]
-    return " ".join((path and inside(path)) or inside(deepest(container_scores(html))))
+    root = article_root(blocks)
+    if root is None:
+        return ""
+    if path is not None and covers(path, root):
+        root = path
+    return " ".join(b.text for b in blocks if covers(root, b.path))
 
 
 def main_texts(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -111,10 +129,11 @@ def main_texts(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
     Repeated rows are read each on their own; other columns stay.
     """
 
-    @F.pandas_udf("array<struct<path:string,score:long>>")
-    def scored(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("path string, score long")
+    def voted(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for htmls in parts:
-            yield pd.Series([[{"path": p, "score": n} for p, n in container_scores(h).items()] for h in htmls])
+            pages = [list(text_blocks(h)) for h in htmls]
+            yield pd.DataFrame({"path": pd.Series(map(article_root, pages), dtype=object), "score": [sum(b.plain for b in p) for p in pages]})
 
     @F.pandas_udf("string")
     def extracted(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -122,11 +141,17 @@ def main_texts(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
             yield pd.Series([main_text(h, p) for h, p in zip(htmls, paths)], dtype=object)
 
     host = F.coalesce(F.lower(F.regexp_extract(url_col, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]*)", 1)), F.lit(""))
-    votes = (
-        pages.select(host.alias("_host"), F.explode(scored(html_col)).alias("vote"))
+    # Written before they are filtered and joined, so that each page is parsed once for its vote.
+    roots = written(
+        pages.select(host.alias("_host"), voted(html_col).alias("vote"))
         .groupBy("_host", "vote.path")
-        .agg(F.sum("vote.score").alias("score"))
-    )
+        .agg(F.sum("vote.score").alias("score")),
+        "host-roots",
+    ).where("path IS NOT NULL")
+    # A root counts for itself and for all containers around it; "" is the whole page.
+    steps = F.split("path", "/")
+    around = F.transform(F.sequence(F.lit(1), F.size(steps)), lambda n: F.array_join(F.slice(steps, 1, n), "/"))
+    votes = roots.select("_host", "score", F.explode(around).alias("path")).groupBy("_host", "path").agg(F.sum("score").alias("score"))
     depth = F.length("path") - F.length(F.replace("path", F.lit("/")))
     whole = votes.where("path = ''").select("_host", F.col("score").alias("whole"))
     winners = written(
