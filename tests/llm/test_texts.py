@@ -190,3 +190,24 @@ def test_main_text_is_the_whole_article(spark):
     long = ("Long text. " * 30).strip()
     whole = [f"Title Lead {long}"] * 5 + [f"Title Lead {long} End", f"Little Title {long}", f"Title {long}", f"Title Lead {long} End"]
     assert [r.text for r in found.orderBy("page_id").collect()] == whole
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<html><head><title>x</title><meta charset=utf-8><body><article><p>Whole text</article>",
+        "<body><button>Go<article><p>Whole text</article><button>x</button>",
+        "<body><select><article><p>Whole text</article>",
+        "<body><svg/><article><p>Whole text</article><svg><text>x</text></svg>",
+        '<body><div class="content has-sidebar"><p>Whole text</div><div class=sidebar>x</div>',
+        '<body><div class="sidebar-layout"><p>Whole text</div>',
+        '<body><article class="post no-comments"><p>Whole text</article><div class=comments><p>A much longer comment</div>',
+        '<body><div class="ads-on"><article><p>Whole text</article></div><div class=related><article>x</article></div>',
+        "<body><form id=page><div><p>Whole text</div></form>",
+        "<body><nav><a href=/>x</a><article><p>Whole text</article>",
+    ],
+)
+def test_odd_pages_keep_their_text(page):
+    """The pages are made up, some of them with elements left open on purpose."""
+    text = html_text.main_text(page, None)
+    assert text.removeprefix("Go ").removeprefix("x ") == "Whole text"

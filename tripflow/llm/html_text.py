@@ -20,22 +20,27 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tripflow.llm.tables import read_table, written
 
+#: Scripts and styles run to the end of the page if they aren't closed, as in browsers. Other elements without text
+#: of the page count as such only if they are closed before the next one of their kind; else they are plain tags.
 _TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|button|svg|iframe|head)\b.*?(?:</\1\s*>|\Z)"""
-    r"""|<[!?][^>]*>|<(/?)([a-z][a-z0-9:-]*)((?>(?:[^>"']|"[^"]*"|'[^']*')*)>|[^>]*(?:>|\Z))""",
+    r"""<!--.*?(?:-->|\Z)|<(script|style)(?=[\s/>])(?![^>]*/>).*?(?:</\1\s*>|\Z)"""
+    r"""|<(title|noscript|template|textarea|select|button|svg|iframe)(?=[\s/>])(?![^>]*/>)[^<]*+(?:<(?!/?\2[\s/>])[^<]*+)*+</\2\s*>"""
+    r"""|<[!?][^>]*>|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<rest>(?>(?:[^>"']|"[^"]*"|'[^']*')*)>|[^>]*(?:>|\Z))""",
     re.S | re.I,
 )
 _ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 CONTAINERS = frozenset("body main article section div nav header footer aside form table tbody tr td ul ol dl figure".split())
 _INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
-#: Never part of an article.
-_JUNK_TAGS = frozenset("nav footer aside form menu dialog".split())
+#: Not part of an article. A form may also be wrapped around a whole page, so it is judged like class words.
+_JUNK_TAGS = frozenset("nav footer aside menu dialog".split())
 #: Words in a container's class, id or role that mark menus, notices, adverts and readers' comments.
 JUNK_WORDS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent cookie cookies "
     "disqus footer masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo related "
     "replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Names such as has-sidebar tell what is beside or inside a container, not what it is.
+_STATE = re.compile(r"(?<!\S)(?:has|no|with|without)[-_]\S*")
 _MARKED = re.compile(r"/(?:article|main)(?![^./])")
 _LONG = 140
 #: Share of a host's text that has to agree on a path.
@@ -51,47 +56,110 @@ class Block(NamedTuple):
     title: bool
 
 
-def text_blocks(html: str | None) -> Iterator[Block]:
+class Container:
+    """An element around blocks. `junk` is "tag" or "name" if one of these speaks against it, else empty."""
+
+    __slots__ = ("tag", "path", "around", "junk", "plain")
+
+    def __init__(self, tag: str, path: str, around: Container | None, junk: str):
+        self.tag, self.path, self.around, self.junk, self.plain = tag, path, around, junk, 0
+
+    def within(self, other: Container) -> bool:
+        at: Container | None = self
+        while at and at is not other:
+            at = at.around
+        return at is other
+
+
+def cleared(containers: list[Container], kinds: tuple[str, ...]) -> set[Container]:
+    """The containers that are no junk, nor inside any; the first is the page.
+
+    Junk of the given kinds is cleared if it holds most of the article, which is the article element with the
+    most text. If no article element is free of junk, it is also cleared if it holds most of the page's text.
+    """
+    clear: set[Container] = set()
+
+    def mark(but: set[Container]) -> None:
+        for c in containers:
+            if (not c.junk or c in but) and (c.around is None or c.around in clear):
+                clear.add(c)
+
+    mark(set())
+    suspects = [c for c in containers if c.junk in kinds]
+    if not suspects:
+        return clear
+    text = {c: c.plain for c in containers}
+    for c in reversed(containers[1:]):
+        if not c.junk or c.junk in kinds:
+            text[c.around] += text[c]
+    fixed = [c for c in containers if c.junk and c.junk not in kinds]
+    articles = [c for c in containers if c.tag == "article" and text[c] and not any(c.within(f) for f in fixed)]
+    article = max(articles, key=text.get, default=None)
+    free = any(c in clear for c in articles)
+
+    def holds_most(c: Container) -> bool:
+        if article and (article.within(c) or c.within(article) and 2 * text[c] > text[article]):
+            return True
+        return not free and 2 * text[c] > text[containers[0]]
+
+    mark({c for c in suspects if holds_most(c)})
+    return clear
+
+
+def text_blocks(html: str | None) -> list[Block]:
     """Each block that can be part of an article."""
-    stack: list[tuple[str, str, bool]] = []  # tag, path, whether it or a container around it is junk
+    stack = [Container("", "", None, "")]
+    containers = stack[:]
+    found: list[tuple[Container, str, int, bool]] = []
     held: list[str] = []
     plain, in_link, title, at = 0, False, False, 0
 
-    def block() -> Iterator[Block]:
-        text = " ".join(unescape("".join(held)).split())
+    def end_block() -> None:
+        if held:
+            found.append((stack[-1], "".join(held), plain, title))
+            stack[-1].plain += plain
+            held.clear()
+
+    def hold(text: str) -> int:
         if text:
-            yield Block(stack[-1][1] if stack else "", text, plain, title)
-        held.clear()
+            held.append(text)
+        return 0 if in_link else len(text.strip())
 
     html = html or ""
     for token in _TOKEN.finditer(html):
-        if token.start() > at and not (stack and stack[-1][2]):
-            held.append(html[at : token.start()])
-            plain += 0 if in_link else token.start() - at
+        if token.start() > at:
+            plain += hold(html[at : token.start()])
         at = token.end()
-        tag = (token[3] or "").lower()
+        tag, ends = (token["tag"] or "").lower(), token["end"]
         if tag in _INLINE:
-            in_link = tag == "a" and not token[2] or in_link and tag != "a"
+            in_link = tag == "a" and not ends or in_link and tag != "a"
         elif tag:
-            yield from block()
-            plain, title = 0, tag == "h1" and not token[2]
+            end_block()
+            plain, title = 0, tag == "h1" and not ends
             if tag not in CONTAINERS:
                 continue
-            if token[2]:
-                depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
+            if ends:
+                depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), None)
                 if depth is not None:
                     del stack[depth:]
                 continue
-            names = " ".join(a or b or c for a, b, c in _ATTRIBUTE.findall(token[4])).lower()
-            path, junk = stack[-1][1:] if stack else ("", False)
-            page_header = tag == "header" and not any(t in ("article", "main") for t, _, _ in stack)
-            junk = junk or tag in _JUNK_TAGS or page_header or not JUNK_WORDS.isdisjoint(re.split(r"[^a-z]+", names)) and tag != "body"
+            names = " ".join(a or b or c for a, b, c in _ATTRIBUTE.findall(token["rest"])).lower()
+            page_header = tag == "header" and not any(c.tag in ("article", "main") for c in stack)
+            named = tag == "form" or tag != "body" and not JUNK_WORDS.isdisjoint(re.split(r"[^a-z]+", _STATE.sub("", names)))
             label = ".".join([tag, *sorted(re.sub(r"\d+", "0", names).split())])
-            stack.append((tag, f"{path}/{label}", junk))
-    if not (stack and stack[-1][2]):
-        held.append(html[at:])
-        plain += len(html) - at
-    yield from block()
+            junk = "tag" if tag in _JUNK_TAGS or page_header else "name" if named else ""
+            stack.append(Container(tag, f"{stack[-1].path}/{label}", stack[-1], junk))
+            containers.append(stack[-1])
+    plain += hold(html[at:])
+    end_block()
+
+    def blocks(kinds: tuple[str, ...]) -> list[Block]:
+        clear = cleared(containers, kinds)
+        texts = ((c, " ".join(unescape(raw).split()), n, title) for c, raw, n, title in found if c in clear)
+        return [Block(c.path, text, n, title) for c, text, n, title in texts if text]
+
+    # An open nav or header can have the whole article inside.
+    return blocks(("name",)) or blocks(("name", "tag"))
 
 
 def covers(path: str, inner: str) -> bool:
@@ -113,7 +181,7 @@ def article_root(blocks: list[Block]) -> str | None:
 
 def main_text(html: str | None, path: str | None) -> str:
     """All blocks under `path`, in page order; under the page's own root if `path` misses part of its article."""
-    blocks = list(text_blocks(html))
+    blocks = text_blocks(html)
     root = article_root(blocks)
     if root is None:
         return ""
@@ -132,7 +200,7 @@ def main_texts(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
     @F.pandas_udf("path string, score long")
     def voted(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for htmls in parts:
-            pages = [list(text_blocks(h)) for h in htmls]
+            pages = [text_blocks(h) for h in htmls]
             yield pd.DataFrame({"path": pd.Series(map(article_root, pages), dtype=object), "score": [sum(b.plain for b in p) for p in pages]})
 
     @F.pandas_udf("string")
