@@ -159,6 +159,20 @@ def test_secret_patterns(docs, no_docs):
     assert secrets.secret_spans(no_docs).count() == 0
 
 
+def test_random_keys_of_all_encodings(spark):
+    """The keys are random strings made up for the test."""
+    rng = random.Random(7)
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    alphabets = ["0123456789ABCDEF", upper + "234567", "0123456789" + upper, "0123456789" + upper + upper.lower() + "+/"]
+    ordinary = ["/".join(rng.choice(["data", "Report", "notes", "2024", "Index", "PAGES", "of-the"]) for _ in range(9)) for _ in range(400)]
+    keys = ["".join(rng.choice(a) for _ in range(64)) for a in alphabets for _ in range(25)]
+    rows = list(enumerate(f"see {run} there" for run in keys + ordinary))
+    spans = {r.doc_id: r.spans for r in secrets.secret_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for k in range(len(alphabets)):
+        assert sum([(s.start, s.end) for s in spans[i]] == [(4, 68)] for i in range(25 * k, 25 * k + 25)) >= 23
+    assert not any(spans[i] for i in range(len(keys), len(rows)))
+
+
 def test_toxicity_learns_words():
     rng = random.Random(1)
     plain = [" ".join(rng.choice("abcdefghij") * 3 for _ in range(40)) for _ in range(300)]

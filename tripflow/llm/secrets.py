@@ -10,7 +10,6 @@ characters, and false discoveries are held at `fdr` among all runs of about the
 
 from __future__ import annotations
 
-import itertools
 import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -23,15 +22,23 @@ KINDS = ("assign", "access", "hex", "random")
 _PATTERNS = {"assign": ASSIGN, "access": "AKIA[A-Z0-9]{16,}", "hex": "[0-9a-f]{24,}", "random": r"[A-Za-z0-9+/_-]{20,}={0,2}"}
 _ALPHABET = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/_-="
 _SPAN = "array<struct<start:int,kind:int,end:int,word:string>>"
-#: Encodings as (characters they may have, first and last place in _ALPHABET, size), narrowest first.
+_DIGITS, _LOWER, _UPPER = _ALPHABET[:10], _ALPHABET[10:36], _ALPHABET[36:62]
+#: The characters of each encoding in their order, narrowest first. A run has the first that holds all of its
+#: characters, else the last, which may also be written with _ and - and end in =.
 _ENCODINGS = (
-    ("[0-9]+", 1, 10),
-    ("[0-9a-f]+", 1, 16),
-    ("[a-z]+", 11, 26),
-    ("[A-Z]+", 37, 26),
-    ("[0-9a-z]+", 1, 36),
+    _DIGITS,
+    _DIGITS + _LOWER[:6],
+    _DIGITS + _UPPER[:6],
+    _LOWER,
+    _UPPER,
+    _LOWER + "234567",
+    _UPPER + "234567",
+    _DIGITS + _LOWER,
+    _DIGITS + _UPPER,
+    _ALPHABET[:64],
 )
-_WIDEST = (1, 64)
+#: For each encoding, the place in it of every character of _ALPHABET. Those that it lacks follow its own.
+_PLACES = [[i + 1 for i in map((e + "".join(c for c in _ALPHABET if c not in e)).index, _ALPHABET)] for e in _ENCODINGS]
 _MAX_Z = 3.3
 
 
@@ -59,43 +66,43 @@ def _spans(text: Column, kind: str) -> Column:
 
 
 def _tested(run: Column) -> Column:
-    """A run's place, character codes and encoding: `low` is the first code of its alphabet of `size`."""
+    """A run's place, character codes (places in _ALPHABET) and encoding, counted from 1."""
     codes = F.transform(F.split(run["word"], ""), lambda c: F.instr(F.lit(_ALPHABET), c))
-    low, size = F.lit(_WIDEST[0]), F.lit(_WIDEST[1])
-    for pattern, first, n in reversed(_ENCODINGS):
-        fits = run["word"].rlike(f"^{pattern}$")
-        low, size = F.when(fits, first).otherwise(low), F.when(fits, n).otherwise(size)
+    encoding = F.lit(len(_ENCODINGS))
+    for i in range(len(_ENCODINGS) - 1, 0, -1):
+        encoding = F.when(run["word"].rlike(f"^[{_ENCODINGS[i - 1]}]+$"), i).otherwise(encoding)
     return F.struct(
         run["start"].alias("start"), run["end"].alias("end"), F.filter(codes, lambda c: c > 0).alias("codes"),
-        low.alias("low"), size.alias("size"), F.size(codes).cast("double").alias("n"),
+        encoding.alias("encoding"), F.size(codes).cast("double").alias("n"),
     )
 
 
 def _battery(run: Column) -> Column:
     """Whether none of the three tests tells the run from random text."""
-    codes, n, size, none = run["codes"], run["n"], run["size"], F.lit(0.0)
+    codes, n, none = run["codes"], run["n"], F.lit(0.0)
+    size = F.element_at(F.lit([len(e) for e in _ENCODINGS]), run["encoding"])
+    places = F.transform(codes, lambda c: F.element_at(F.element_at(F.lit(_PLACES), run["encoding"]), c))
     squares = F.aggregate(
         F.array_distinct(codes), none, lambda s, c: s + F.pow(F.size(F.filter(codes, lambda d: d == c)).cast("double"), F.lit(2.0))
     )
     uniform = (squares * size / n - n - (size - 1)) / F.sqrt(2.0 * (size - 1) * (n - 1) / n)
-    middle = run["low"] + size / 2
-    pairs = F.arrays_zip(F.slice(codes, 1, F.size(codes) - 1).alias("a"), F.slice(codes, 2, F.size(codes) - 1).alias("b"))
+    middle = 1 + size / 2
+    pairs = F.arrays_zip(F.slice(places, 1, F.size(codes) - 1).alias("a"), F.slice(places, 2, F.size(codes) - 1).alias("b"))
     crossings = F.aggregate(pairs, none, lambda s, p: s + F.when((p["a"] < middle) != (p["b"] < middle), 1.0).otherwise(0.0))
     runs = (crossings - (n - 1) / 2) / (F.sqrt(n - 1) / 2)
-    centre, variance = run["low"] + (size - 1) / 2, (size * size - 1) / 12
+    centre, variance = (size + 1) / 2, (size * size - 1) / 12
     products = F.aggregate(pairs, none, lambda s, p: s + (p["a"] - centre) * (p["b"] - centre))
     serial = products / (variance * F.sqrt(n - 1))
     return (uniform < _MAX_Z) & (F.abs(runs) < _MAX_Z) & (F.abs(serial) < _MAX_Z)
 
 
-def _surprise(run: Column, shares: Column, sums: Column) -> Column:
+def _surprise(run: Column, shares: Column, evens: Column) -> Column:
     """Tenths of -log10 of the most that the run's chance as ordinary text can be; 0 if the tests fail.
 
-    `shares` has the log10 share of each character in all runs, and `sums` the running sums of the shares, so
-    that ordinary text is seen in the run's own alphabet.
+    `shares` has the log10 share of each character in all runs, and `evens` that of each encoding's mean
+    character, so that ordinary text is seen in the run's own alphabet.
     """
-    inside = F.element_at(sums, run["low"] + run["size"]) - F.element_at(sums, run["low"])
-    even = F.log10(inside / run["size"])
+    even = F.element_at(evens, run["encoding"])
     ratio = F.aggregate(run["codes"], F.lit(0.0), lambda s, c: s + even - F.element_at(shares, c))
     return F.when(_battery(run), F.greatest(F.floor(ratio * 10), F.lit(0))).otherwise(0).cast("int")
 
@@ -126,7 +133,7 @@ def secret_spans(
     total = sum(counts.values()) + len(_ALPHABET)
     share = [(counts.get(i + 1, 0) + 1) / total for i in range(len(_ALPHABET))]
     shares = F.lit([math.log10(x) for x in share])
-    sums = F.lit([0.0, *itertools.accumulate(share)])
+    evens = F.lit([math.log10(sum(share[_ALPHABET.index(c)] for c in e) / len(e)) for e in _ENCODINGS])
     scored = written(
         found.select(
             "id",
@@ -135,7 +142,7 @@ def secret_spans(
                 "runs",
                 lambda r: F.struct(
                     r["start"].alias("start"), F.lit(KINDS.index("random")).alias("kind"), r["end"].alias("end"),
-                    _surprise(r, shares, sums).alias("surprise"), _length_class(r["n"]).alias("length"),
+                    _surprise(r, shares, evens).alias("surprise"), _length_class(r["n"]).alias("length"),
                 ),
             ).alias("runs"),
         ),
