@@ -170,9 +170,9 @@ def candidates(words: Words, min_length: int, min_exponent: int) -> Iterator[tup
         marked &= ~far
     first = np.maximum(starts - longest, words.bounds[text[starts]]).tolist()
     held = None
-    for i, a, b in zip(text[starts].tolist(), first, (ends + size - 1).tolist()):
+    for a, b, i in sorted(zip(first, (ends + size - 1).tolist(), text[starts].tolist())):
         if held and held[0] == i and a <= held[2]:
-            held = (i, min(a, held[1]), max(b, held[2]))
+            held = (i, held[1], max(b, held[2]))
             continue
         if held:
             yield held
