@@ -64,18 +64,19 @@ def _carry_aggregates(carry: dict[str, str]) -> list[Column]:
 
 def _stitch(local: DataFrame, gap_ms: int, carry: dict[str, str]) -> DataFrame:
     """Merge the slice-edge sessions that are no more than the gap apart."""
-    edge_w = Window.partitionBy("device_id", "_b")
-    marked = local.withColumn("_last", F.max("_n").over(edge_w))
-    is_edge = (F.col("_n") == 1) | (F.col("_n") == F.col("_last"))
-    inner = marked.where(~is_edge)
-    edges = marked.where(is_edge)
-    dev_w = Window.partitionBy("device_id").orderBy("start_ms")
-    prev_end = F.lag("end_ms").over(dev_w)
-    edges = edges.withColumn("_o", F.when(prev_end.isNull() | (F.col("start_ms") - prev_end > gap_ms), 1).otherwise(0))
-    edges = edges.withColumn("_trip", F.sum("_o").over(dev_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    merged = edges.groupBy("device_id", "_trip").agg(*merge_aggregates(), *_carry_aggregates(carry))
-    cols = ["device_id", "num_events", "speed_sum", "speed_max", "speed_min", "start_ms", "end_ms", *carry.keys()]
-    return inner.select(*cols).unionByName(merged.select(*cols))
+    marked = local.withColumn("_last", F.max("_n").over(Window.partitionBy("device_id", "_b")))
+    inner = (F.col("_n") > 1) & (F.col("_n") < F.col("_last"))
+    # A session inside a slice is complete.  It gets a slot of its own and so passes through; a device's edge
+    # sessions share one.  One pass over the sessions does for both.
+    slots = ["device_id", "_slice", "_place"]
+    staged = marked.withColumns({"_slice": F.when(inner, F.col("_b")), "_place": F.when(inner, F.col("_n"))})
+    in_time = Window.partitionBy(*slots).orderBy("start_ms")
+    prev_end = F.lag("end_ms").over(in_time)
+    opens = F.when(prev_end.isNull() | (F.col("start_ms") - prev_end > gap_ms), 1).otherwise(0)
+    staged = staged.withColumn("_o", opens)
+    staged = staged.withColumn("_trip", F.sum("_o").over(in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    merged = staged.groupBy(*slots, "_trip").agg(*merge_aggregates(), *_carry_aggregates(carry))
+    return merged.select("device_id", "num_events", "speed_sum", "speed_max", "speed_min", "start_ms", "end_ms", *carry.keys())
 
 
 def merge_aggregates() -> list[Column]:

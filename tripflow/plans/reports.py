@@ -42,11 +42,11 @@ def finished_trips(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _trip_table(spark: SparkSession, root: str) -> KeyedTable:
-    return KeyedTable(spark, root, CHANGELOG, "trip_id", CL.upsert)
+    return KeyedTable(spark, root, CHANGELOG, "trip_id", CL.VERSION_ORDER)
 
 
 def upsert_trip_index(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Upsert the changelog into the current-trips table, rewriting only touched buckets.
+    """Upsert the changelog into the current-trips table, writing only the changelog's reports.
 
     The table starts as ``trip_index``; the changelog is applied as one
     version, published atomically.

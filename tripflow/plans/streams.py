@@ -90,7 +90,7 @@ REPLAY_UPSERT_EVERY = 24
 
 
 def _trip_table(spark: SparkSession, root: str) -> KeyedTable:
-    return KeyedTable(spark, root, CHANGELOG, "trip_id", CL.upsert, buckets=16)
+    return KeyedTable(spark, root, CHANGELOG, "trip_id", CL.VERSION_ORDER)
 
 
 def track_topic(
@@ -260,8 +260,7 @@ def shard_trip_tracking(spark: SparkSession, base: str, trigger: str | None = No
     out = work_dir(spark, "shard-tracking")
     readings = R.parse_events(shard_envelope(stream_table(spark, base, C.SHARDS)))
     reports = TR.running_trips(readings).withColumn("batch_id", F.lit(0).cast("long"))
-    table = _trip_table(spark, f"{out}/trips")
-    table.merge = lambda current, updates: updates.unionByName(current.join(updates.select("trip_id"), "trip_id", "left_anti"))
+    table = KeyedTable(spark, f"{out}/trips", CHANGELOG, "trip_id")
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
@@ -277,7 +276,7 @@ def device_status_board(spark: SparkSession, base: str, limit: float = 178.0, ex
     out = work_dir(spark, "device-status")
     readings = R.parse_events(topic_envelope(stream_table(spark, base, C.TOPIC)))
     status = TR.device_status(readings, limit, exempt)
-    table = KeyedTable(spark, f"{out}/status", DEVICE_STATUS, "device_id", lambda cur, upd: upd, buckets=8)
+    table = KeyedTable(spark, f"{out}/status", DEVICE_STATUS, "device_id")
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         table.replace(batch, batch_id)

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from tripflow.operators import readings as R
 from tripflow.operators import trips as TR
 from tripflow.operators.audits import collect_readings
+from tripflow.operators.trip_store import DAY_MS, TripStore
 from tripflow.plans import common as C
 from tripflow.plans.oracle import TOPIC_TRIPS_CTE
 from tripflow.schemas import RUNNING, TRIP_COLUMNS
 from tripflow.session import work_dir
+from tripflow.sources.envelope import topic_envelope
 from tripflow.sources.tables import read_table
 
 SESSIONIZE_TRIPS_SQL = TOPIC_TRIPS_CTE + "SELECT * FROM trips"
@@ -110,3 +112,15 @@ def merge_trip_partials(spark: SparkSession, base: str) -> DataFrame:
 def trip_reports_from_partials(spark: SparkSession, base: str, status: str = RUNNING) -> DataFrame:
     """Merged partial summaries shaped as eleven-column trip reports."""
     return TR.to_reports(merge_trip_partials(spark, base), status)
+
+
+def incremental_daily_trips(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The gap-trips table kept day by day: one run per UTC day of arrival, each over that day's records only."""
+    store = TripStore(spark, out or work_dir(spark, "daily-trips"))
+    records = read_table(spark, base, C.TOPIC)
+    day = F.floor(F.unix_millis("timestamp") / DAY_MS).cast("long")
+    for (number,) in records.select(day.alias("day")).distinct().orderBy("day").collect():  # one row per day
+        first, last = (F.timestamp_millis(F.lit(d * DAY_MS)) for d in (number, number + 1))
+        arrived = records.where((F.col("timestamp") >= first) & (F.col("timestamp") < last))
+        store.add(R.parse_events(topic_envelope(arrived)), number)
+    return store.trips()
