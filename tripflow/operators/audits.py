@@ -13,6 +13,9 @@ from tripflow.functions.wire import decode_payload, is_valid_utf8
 # spreads over many tasks when gaps are searched.
 OFFSET_BUCKET = 1 << 16
 
+# The last millisecond of the year 9999.
+LAST_MS = 253_402_300_799_999
+
 
 def distinct_records(topic: DataFrame) -> DataFrame:
     """One row per (partition, offset): rows landed twice are one record."""
@@ -183,18 +186,19 @@ def probes(shard: DataFrame, as_of: str | None = None) -> DataFrame:
     """Health-probe records ``testData-<epoch ms>`` with their transit time.
 
     ``as_of`` names a timestamp column to measure against; by default the
-    record's arrival time.
+    record's arrival time.  A creation time after the year 9999 is no timestamp and so null; one that is no long
+    integer has no age either.
     """
     text = F.col("data").cast("string")
     probe = F.coalesce(is_valid_utf8(F.col("data")), F.lit(False)) & text.rlike(r"^testData-[0-9]+\z")
     created = F.substring(text, 10, 1 << 20).try_cast("long")
     ref = F.col(as_of) if as_of else F.col("approximate_arrival_timestamp")
     records = shard.dropDuplicates(["shard_id", "sequence_number"])
-    flagged = records.where(probe & created.isNotNull())
+    flagged = records.where(probe)
     return flagged.select(
         "shard_id",
         "sequence_number",
         "partition_key",
-        F.timestamp_millis(created).alias("created_at"),
+        F.when(created <= LAST_MS, F.timestamp_millis(created)).alias("created_at"),
         (to_millis(ref) - created).alias("age_ms"),
     )

@@ -115,6 +115,24 @@ def session_summaries(
     return _stitch(local, gap_ms, carry)
 
 
+def with_trip_start(readings: DataFrame, gap_ms: int = DEFAULT_GAP_MS, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+    """Readings, without repeats, each with the start of its gap trip as ``trip_ms``.
+
+    Sessions are cut inside (device, time bucket) slices; the sessions, not the readings, are then put in order.
+    """
+    sliced = readings.withColumn("_t", to_millis(F.col("event_time"))).withColumn("_b", F.floor(F.col("_t") / bucket_ms))
+    in_slice = Window.partitionBy("device_id", "_b").orderBy("_t")
+    opens = lambda before, now: F.when(before.isNull() | (now - before > gap_ms), 1).otherwise(0)
+    cut = sliced.withColumn("_o", opens(F.lag("_t").over(in_slice), F.col("_t")))
+    cut = cut.withColumn("_n", F.sum("_o").over(in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    slots = ["device_id", "_b", "_n"]
+    in_time = Window.partitionBy("device_id").orderBy("_s")
+    sessions = cut.groupBy(*slots).agg(F.min("_t").alias("_s"), F.max("_t").alias("_e"))
+    sessions = sessions.withColumn("_o", opens(F.lag("_e").over(in_time), F.col("_s")))
+    start = F.last(F.when(F.col("_o") == 1, F.col("_s")), ignorenulls=True).over(in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return cut.drop("_o").join(sessions.select(*slots, start.alias("trip_ms")), slots).select(*readings.columns, "trip_ms")
+
+
 def summaries_to_trips(summaries: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Gap-trip rows from summaries, with a deterministic id per trip."""
     return summaries.select(
@@ -157,8 +175,11 @@ def merge_summaries(partials: DataFrame) -> DataFrame:
     return merged.select(*SUMMARY_COLUMNS)
 
 
-def to_reports(summaries: DataFrame, status: str | Column = RUNNING) -> DataFrame:
-    """Shape trip summaries into the eleven-column report, all with the given status or each with its own."""
+def to_reports(summaries: DataFrame, status: str | Column = RUNNING, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Shape trip summaries into the eleven-column report, all with the given status or each with its own.
+
+    ``extra`` columns follow unchanged.
+    """
     if isinstance(status, str):
         if status not in (RUNNING, FINISHED):
             raise ValueError(f"status must be {RUNNING} or {FINISHED}")
@@ -175,7 +196,8 @@ def to_reports(summaries: DataFrame, status: str | Column = RUNNING) -> DataFram
         from_millis(F.col("start_ms")).alias("start_time"),
         from_millis(F.col("end_ms")).alias("end_time"),
         status.alias("status"),
-    ).select(*REPORT_COLUMNS)
+        *extra,
+    ).select(*REPORT_COLUMNS, *extra)
 
 
 def running_trips(readings: DataFrame) -> DataFrame:

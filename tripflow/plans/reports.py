@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.operators import changelog as CL
+from tripflow.operators.load import fleet_load
 from tripflow.plans import common as C
 from tripflow.schemas import CHANGELOG
 from tripflow.session import work_dir
@@ -57,6 +58,11 @@ def upsert_trip_index(spark: SparkSession, base: str, out: str | None = None) ->
     return table.read()
 
 
+def fleet_trip_load(spark: SparkSession, base: str) -> DataFrame:
+    """Per hour, how many trips and vehicles of the current-trips table were under way, and how many trips at once."""
+    return fleet_load(upsert_trip_index(spark, base))
+
+
 def changelog_consistency_check(spark: SparkSession, base: str) -> DataFrame:
     """Changelog rows that break a report law, with the rule."""
     return CL.changelog_violations(read_table(spark, base, C.CHANGELOG))

@@ -1,16 +1,11 @@
 """Stream jobs: sources, the live trip tracker, stream sinks and their replays.
 
-Landed tables are streamed either with Spark's file source (when the result
-does not depend on batch boundaries) or with the replay source (one
-micro-batch per non-empty arrival hour, or per group of changelog batch ids),
-which gives the tracker the same batches on every run.
+Landed tables are streamed with Spark's file source.  Where a result depends on batch boundaries, as the tracker's
+does, the topic is replayed by arrival hour.
 """
 
 from __future__ import annotations
 
-import os
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,27 +13,25 @@ from tripflow.operators import changelog as CL
 from tripflow.operators import readings as R
 from tripflow.operators import trips as TR
 from tripflow.plans import common as C
-from tripflow.schemas import CHANGELOG, CHANGELOG_COLUMNS, DEVICE_STATUS, ENVELOPE_COLUMNS, READING_COLUMNS, REPORT_COLUMNS
+from tripflow.schemas import CHANGELOG, CHANGELOG_COLUMNS, DEVICE_STATUS, ENVELOPE_COLUMNS, REPORT_COLUMNS, TRIP_COLUMNS
 from tripflow.session import configure, work_dir
 from tripflow.sinks.files import file_options, report_line, write_topic
 from tripflow.sinks.keyed_table import KeyedTable
 from tripflow.sources.envelope import file_envelope, shard_envelope, topic_envelope
 from tripflow.sources.envelope import union_envelopes as merge_envelopes
-from tripflow.sources.replay import batch_keys, replay_stream
-from tripflow.sources.tables import read_table, stream_table, table_path
-from tripflow.streaming.runner import batch_dir, run_until_idle, start, state_partitions
+from tripflow.sources.replay import HourFeed
+from tripflow.sources.tables import read_table, stream_table
+from tripflow.streaming.runner import closing_batch, drain, open_groups, start
+from tripflow.streaming.sessions import drop_late
 from tripflow.streaming.sessions import sessionize_stream as gap_trips_stream
+from tripflow.streaming.tracker import Clock, track_trips
 from tripflow.streaming.tracker import idle_timeout_trips as idle_trips
-from tripflow.streaming.tracker import track_trips
 
 
-def _drain(stream: DataFrame, spark: SparkSession, name: str, out: str | None = None, fmt: str = "parquet", options=None) -> str:
+def _drain(stream: DataFrame, spark: SparkSession, name: str, out: str | None = None, **sink) -> str:
     """Run a stream into a file sink until the source is exhausted; return the folder."""
     out = out or work_dir(spark, name)
-    q = start(stream, f"{out}/_checkpoint", fmt=fmt, path=f"{out}/data", available_now=True, options=options)
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise RuntimeError(str(q.exception()))
+    drain(stream, f"{out}/_checkpoint", path=f"{out}/data", **sink)
     return f"{out}/data"
 
 
@@ -58,18 +51,12 @@ def shard_source_envelope(spark: SparkSession, base: str) -> DataFrame:
 
 
 def file_source_envelope(spark: SparkSession, base: str) -> DataFrame:
-    """Uploaded file lines streamed in modification-time order, as envelopes."""
-    configure(spark)
-    stream = replay_stream(spark, table_path(base, C.FILES), "modified_at", work_dir(spark, "file-cursor"), per_trigger=24)
-    path = _drain_replay(file_envelope(stream), spark, "file-envelope")
-    return spark.read.parquet(path).select(*ENVELOPE_COLUMNS)
+    """Uploaded file lines read as a stream, as envelopes.
 
-
-def _drain_replay(stream: DataFrame, spark: SparkSession, name: str, out: str | None = None) -> str:
-    out = out or work_dir(spark, name)
-    q = start(stream, f"{out}/_checkpoint", fmt="parquet", path=f"{out}/data")
-    run_until_idle(q)
-    return f"{out}/data"
+    Spark takes the oldest files first.
+    """
+    path = _drain(file_envelope(stream_table(spark, base, C.FILES)), spark, "file-envelope")
+    return spark.read.parquet(path).select(*ENVELOPE_COLUMNS)
 
 
 def union_envelopes(spark: SparkSession, base: str) -> DataFrame:
@@ -85,169 +72,119 @@ def union_envelopes(spark: SparkSession, base: str) -> DataFrame:
 # -- the live trip tracker ------------------------------------------------------------
 
 
-# Replays of landed hours refresh the current-trips table once per replayed day.
-REPLAY_UPSERT_EVERY = 24
-
-
 def _trip_table(spark: SparkSession, root: str) -> KeyedTable:
     return KeyedTable(spark, root, CHANGELOG, "trip_id", CL.VERSION_ORDER)
 
 
+def deliver_reports(
+    reports: DataFrame, out: str, console_rows: int = 20, trigger: str | None = None, label: str | None = None
+) -> None:
+    """Run a stream of trip reports into a changelog and a current-trips table under ``out``.
+
+    Each micro-batch appends its reports to the changelog (a folder per micro-batch, rewritten on retry), upserts them
+    by trip id and prints the first ``console_rows``.  ``label`` is the reports' batch column; without one it is the
+    micro-batch.  With a ``trigger`` such as "5 seconds" the job runs until it is stopped.
+    """
+    spark = reports.sparkSession
+    table = _trip_table(spark, f"{out}/trips")
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        number = F.lit(batch_id) if label is None else F.col(label)
+        rows = batch.withColumn("batch_id", number.cast("long")).select(*CHANGELOG_COLUMNS).persist()
+        try:
+            rows.write.mode("overwrite").parquet(f"{out}/changelog/write={batch_id}")
+            table.upsert(rows, batch_id)
+            if console_rows:
+                rows.show(console_rows, truncate=False)
+        finally:
+            rows.unpersist()
+
+    drain(reports, f"{out}/_checkpoint", deliver, trigger=trigger)
+
+
 def track_topic(
     spark: SparkSession,
     base: str,
     out: str | None = None,
     stop_after: int | None = None,
-    console: bool = True,
-    trigger: str | None = None,
-    delay: str = "2 minutes",
+    console_rows: int = 20,
+    delay_ms: int = 120_000,
     timeout_ms: int = 120_000,
-    upsert_every: int = 1,
+    hours_per_batch: int = 168,
 ) -> str:
-    """Run the topic tracking job over the landed topic, one micro-batch per arrival hour.
-
-    Two queries read the topic: one sets rejected records aside in a
-    quarantine table; the other drops late and repeated readings, folds trips
-    and, per micro-batch, appends the reports to the changelog (one folder per
-    batch, rewritten on retry) and prints them.  The current-trips table is
-    brought up to date from the changelog every ``upsert_every`` batches and
-    when the run ends; the upsert rule does not depend on how batches are
-    grouped, so the table is the same either way, and a restart picks up the
-    batches the table has not seen yet.  Offsets, dedup keys and open trips
-    live in the checkpoints under ``out``; running again with the same ``out``
-    continues where the last run stopped.  ``stop_after=k`` ends the run after
-    batch ``k``.  Returns ``out``.
+    """Run the tracking job over the landed topic; its trips are those of one batch per arrival hour.
+
+    A micro-batch takes ``hours_per_batch`` hours, which changes no result.  Rejected records are set aside with their
+    reason.  Offsets, dedup keys and open trips live in the checkpoint under ``out``; running again with the same
+    ``out`` continues where the last run stopped.  ``stop_after=k`` ends the run after hour ``k``.  Returns ``out``.
     """
     configure(spark)
     out = out or work_dir(spark, "topic-tracking")
-    path = table_path(base, C.TOPIC)
-    limit = -1 if stop_after is None else stop_after + 1
-    topic = replay_stream(spark, path, "timestamp", f"{out}/_cursor_trips", unit="hour", max_batches=limit)
-    reports = track_trips(R.accepted(R.classify(topic_envelope(topic))), delay=delay, timeout_ms=timeout_ms)
-    table = _trip_table(spark, f"{out}/trips")
-
-    def deliver(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
-        try:
-            rows.write.mode("overwrite").parquet(batch_dir(f"{out}/changelog", batch_id))
-            if console:
-                rows.show(20, truncate=False)
-        finally:
-            rows.unpersist()
-        if (batch_id + 1) % upsert_every == 0:
-            apply_changelog(spark, table, f"{out}/changelog", batch_id)
-
-    # Rejects do not depend on batch boundaries: a plain file stream of the
-    # same records feeds the quarantine table.
-    rejects = R.rejected(R.classify(topic_envelope(stream_table(spark, base, C.TOPIC))))
-    # A run cut short may not end with a batch that has no data but moves the watermark: an unbroken run has
-    # none there. After the last hour both have one. A query takes this setting when it starts.
-    setting = "spark.sql.streaming.noDataMicroBatches.enabled"
-    before = spark.conf.get(setting)
-    if stop_after is not None and limit < len(batch_keys(spark.read.parquet(path), "timestamp")):
-        spark.conf.set(setting, "false")
-    try:
-        with state_partitions(spark, path):
-            q1 = start(reports, f"{out}/_checkpoint_trips", deliver, trigger=trigger)
-    finally:
-        spark.conf.set(setting, before)
-    q2 = start(rejects, f"{out}/_checkpoint_rejects", fmt="parquet", path=f"{out}/quarantine", available_now=True)
-    run_until_idle(q1, q2)
-    apply_changelog(spark, table, f"{out}/changelog")
+    feed = HourFeed(spark, topic_envelope(read_table(spark, base, C.TOPIC)), f"{out}/input", hours_per_batch)
+    for complete in feed.stretches(stop_after):
+        reports = track_trips(feed.stream(), delay_ms, timeout_ms, Clock.of(feed.hours, delay_ms))
+        with closing_batch(spark, complete):
+            deliver_reports(reports, out, console_rows, label="batch")
     return out
 
 
-def apply_changelog(spark: SparkSession, table: KeyedTable, changelog: str, upto: int | None = None) -> None:
-    """Upsert the changelog batches the table has not applied yet (up to ``upto``)."""
-    done = table.last_batch()
-    try:
-        log = spark.read.schema(CHANGELOG).parquet(changelog)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return  # no batch has emitted a report yet
-    pending = log.where(F.col("batch_id") > done)
-    if upto is not None:
-        pending = pending.where(F.col("batch_id") <= upto)
-    newest = pending.agg(F.max("batch_id")).first()[0]
-    if newest is not None:
-        table.upsert(pending.select(*CHANGELOG_COLUMNS), int(newest))
-
-
 def _current_trips(spark: SparkSession, out: str) -> DataFrame:
     return _trip_table(spark, f"{out}/trips").read().select(*REPORT_COLUMNS)
 
 
 def topic_trip_tracking(spark: SparkSession, base: str) -> DataFrame:
     """Live job: the current-trips table after the whole topic has streamed through."""
-    out = track_topic(spark, base, work_dir(spark, "topic-tracking"), upsert_every=REPLAY_UPSERT_EVERY)
-    return _current_trips(spark, out)
+    return _current_trips(spark, track_topic(spark, base))
 
 
 def trip_report_changelog(spark: SparkSession, base: str) -> DataFrame:
-    """Every report the live job emitted, with the micro-batch that emitted it."""
-    out = track_topic(spark, base, work_dir(spark, "topic-tracking"), upsert_every=REPLAY_UPSERT_EVERY)
+    """Every report the live job emitted, with the hour's batch that emitted it."""
+    out = track_topic(spark, base)
     return spark.read.schema(CHANGELOG).parquet(f"{out}/changelog").select(*CHANGELOG_COLUMNS)
 
 
 def resume_trip_tracking(spark: SparkSession, base: str, stop_after: int = 100) -> DataFrame:
-    """Stop the live job after batch ``stop_after``, restart it from its checkpoint, finish.
+    """Stop the live job after hour ``stop_after``, restart it from its checkpoint, finish.
 
-    The second run restores offsets, dedup keys and open trips from the
-    checkpoint; the result equals an unbroken run.
+    The second run restores offsets, dedup keys and open trips from the checkpoint; the result equals an unbroken run.
     """
     out = work_dir(spark, "topic-resume")
-    track_topic(spark, base, out, stop_after=stop_after, console=False, upsert_every=REPLAY_UPSERT_EVERY)
-    track_topic(spark, base, out, console=False, upsert_every=REPLAY_UPSERT_EVERY)
+    track_topic(spark, base, out, stop_after=stop_after, console_rows=0)
+    track_topic(spark, base, out, console_rows=0)
     return _current_trips(spark, out)
 
 
-def idle_timeout_trips(spark: SparkSession, base: str, idle_ms: int = 5_000, wait_s: float = 120.0) -> DataFrame:
-    """Running trips per device that close after a wall-clock silence.
+def idle_timeout_trips(spark: SparkSession, base: str, idle_ms: int = 5_000) -> DataFrame:
+    """Every report of trips that close after a wall-clock silence, RUNNING and FINISHED, with its micro-batch.
 
-    The topic copy streams through in one batch; the query then keeps
-    ticking every second until every open trip has timed out (or ``wait_s``
-    passes) and returns every report, RUNNING and FINISHED, with its batch.
+    The landed topic streams through; the run ends once no trip is open any more.
     """
-    import time
-
     configure(spark)
     out = work_dir(spark, "idle-trips")
-    reports = idle_trips(R.parse_events(topic_envelope(stream_table(spark, base, C.TOPIC, max_files_per_trigger=1))), idle_ms)
+    reports = idle_trips(R.parse_events(topic_envelope(stream_table(spark, base, C.TOPIC))), idle_ms)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            batch_dir(f"{out}/changelog", batch_id)
-        )
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(f"{out}/changelog/write={batch_id}")
 
-    q = start(reports, f"{out}/_checkpoint", deliver, trigger="1 second")
+    query = start(reports, f"{out}/_checkpoint", deliver, trigger="1 second")
     try:
-        # Processing-time timeouts keep the query busy, so wait on the output:
-        # done once every trip seen so far has its FINISHED report.
-        deadline = time.time() + wait_s
-        while time.time() < deadline and q.isActive:
-            time.sleep(1.0)
-            if not os.path.isdir(f"{out}/changelog"):
-                continue
-            log = spark.read.schema(CHANGELOG).parquet(f"{out}/changelog")
-            if log.groupBy("trip_id").agg(F.max("expired").alias("done")).agg(F.min("done")).first()[0]:
-                break
+        while not query.awaitTermination(1) and open_groups(query) != 0:
+            pass
     finally:
-        q.stop()
+        query.stop()
     return spark.read.schema(CHANGELOG).parquet(f"{out}/changelog").select(*CHANGELOG_COLUMNS)
 
 
-def sessionize_stream(spark: SparkSession, base: str, gap: str = "2 minutes", delay: str = "2 minutes") -> DataFrame:
+def sessionize_stream(spark: SparkSession, base: str, gap: str = "2 minutes", delay_ms: int = 120_000) -> DataFrame:
     """Gap trips computed on the replayed topic in append mode, each emitted once."""
     configure(spark)
     out = work_dir(spark, "gap-stream")
-    path = table_path(base, C.TOPIC)
-    stream = replay_stream(spark, path, "timestamp", f"{out}/_cursor", unit="hour")
-    trips = gap_trips_stream(R.parse_events(topic_envelope(stream)), gap, delay)
-    with state_partitions(spark, path):
-        q = start(trips, f"{out}/_checkpoint", fmt="parquet", path=f"{out}/data")
-    run_until_idle(q)
-    return spark.read.parquet(f"{out}/data")
+    feed = HourFeed(spark, topic_envelope(read_table(spark, base, C.TOPIC)), f"{out}/input")
+    for complete in feed.stretches():
+        readings = drop_late(feed.stream(), feed.hours, delay_ms)
+        with closing_batch(spark, complete):
+            drain(gap_trips_stream(readings, gap, f"{delay_ms} milliseconds"), f"{out}/_checkpoint", path=f"{out}/data")
+    return spark.read.parquet(f"{out}/data").select(*TRIP_COLUMNS)
 
 
 def shard_trip_tracking(spark: SparkSession, base: str, trigger: str | None = None) -> DataFrame:
@@ -265,8 +202,7 @@ def shard_trip_tracking(spark: SparkSession, base: str, trigger: str | None = No
     def deliver(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
 
-    q = start(reports, f"{out}/_checkpoint", deliver, output_mode="update", trigger=trigger, available_now=trigger is None)
-    q.awaitTermination()
+    drain(reports, f"{out}/_checkpoint", deliver, output_mode="update", trigger=trigger)
     return table.read().select(*REPORT_COLUMNS)
 
 
@@ -281,24 +217,18 @@ def device_status_board(spark: SparkSession, base: str, limit: float = 178.0, ex
     def deliver(batch: DataFrame, batch_id: int) -> None:
         table.replace(batch, batch_id)
 
-    q = start(status, f"{out}/_checkpoint", deliver, output_mode="complete", available_now=True)
-    q.awaitTermination()
+    drain(status, f"{out}/_checkpoint", deliver, output_mode="complete")
     return table.read()
 
 
 # -- changelog streams ----------------------------------------------------------------
 
-# Changelog batch ids grouped into one micro-batch when a changelog is replayed;
-# the results of these jobs do not depend on the grouping.
-CHANGELOG_IDS_PER_TRIGGER = 100
 
+def changelog_upsert_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Apply the changelog to the current-trips table micro-batch by micro-batch, idempotently.
 
-def _changelog_stream(spark: SparkSession, base: str, cursor: str, per_trigger: int) -> DataFrame:
-    return replay_stream(spark, table_path(base, C.CHANGELOG), "batch_id", cursor, unit="value", per_trigger=per_trigger)
-
-
-def changelog_upsert_stream(spark: SparkSession, base: str, per_trigger: int = CHANGELOG_IDS_PER_TRIGGER) -> DataFrame:
-    """Apply the changelog to the current-trips table batch by batch, idempotently."""
+    The upsert rule does not depend on how reports are grouped or ordered.
+    """
     configure(spark)
     out = work_dir(spark, "changelog-upsert")
     table = _trip_table(spark, f"{out}/trips")
@@ -307,8 +237,7 @@ def changelog_upsert_stream(spark: SparkSession, base: str, per_trigger: int = C
     def deliver(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch.select(*CHANGELOG_COLUMNS), batch_id)
 
-    q = start(_changelog_stream(spark, base, f"{out}/_cursor", per_trigger), f"{out}/_checkpoint", deliver)
-    run_until_idle(q)
+    drain(stream_table(spark, base, C.CHANGELOG), f"{out}/_checkpoint", deliver)
     return table.read()
 
 
@@ -321,15 +250,10 @@ def changelog_file_export(spark: SparkSession, base: str, fmt: str = "csv") -> D
     return (reader.csv(path) if fmt == "csv" else reader.json(path)).select(*CHANGELOG_COLUMNS)
 
 
-def finished_trip_text(spark: SparkSession, base: str, per_trigger: int = CHANGELOG_IDS_PER_TRIGGER) -> DataFrame:
+def finished_trip_text(spark: SparkSession, base: str) -> DataFrame:
     """Each batch's ended trips appended as text lines under an output folder."""
-    configure(spark)
-    out = work_dir(spark, "finished-text")
-    stream = _changelog_stream(spark, base, f"{out}/_cursor", per_trigger)
-    lines = report_line(CL.finished_trips(stream))
-    q = start(lines, f"{out}/_checkpoint", fmt="text", path=f"{out}/data")
-    run_until_idle(q)
-    return spark.read.text(f"{out}/data")
+    lines = report_line(CL.finished_trips(stream_table(spark, base, C.CHANGELOG)))
+    return spark.read.text(_drain(lines, spark, "finished-text", fmt="text"))
 
 
 # -- publishing -------------------------------------------------------------------------

@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from tripflow.operators import readings as R
 from tripflow.operators import trips as TR
 from tripflow.operators.audits import collect_readings
+from tripflow.operators.days import archive_days
+from tripflow.operators.days import daily_mileage as mileage
+from tripflow.operators.live import live_assignments, reconcile
 from tripflow.operators.trip_store import DAY_MS, TripStore
 from tripflow.plans import common as C
+from tripflow.plans.readings import batched_readings
 from tripflow.plans.oracle import TOPIC_TRIPS_CTE
 from tripflow.schemas import RUNNING, TRIP_COLUMNS
 from tripflow.session import work_dir
@@ -124,3 +128,20 @@ def incremental_daily_trips(spark: SparkSession, base: str, out: str | None = No
         arrived = records.where((F.col("timestamp") >= first) & (F.col("timestamp") < last))
         store.add(R.parse_events(topic_envelope(arrived)), number)
     return store.trips()
+
+
+def live_trip_reconciliation(spark: SparkSession, base: str, gap_ms: int = TR.DEFAULT_GAP_MS) -> DataFrame:
+    """Each drive of the topic and what the live tracker made of it: lost, cut, split or merged."""
+    return reconcile(live_assignments(batched_readings(spark, base)), gap_ms)
+
+
+def daily_mileage(spark: SparkSession, base: str, gap_ms: int = TR.DEFAULT_GAP_MS) -> DataFrame:
+    """Per vehicle and day: distance, and time moved and stood, over the readings of all inputs."""
+    return mileage(R.merge_sources(C.tagged_readings(spark, base)), gap_ms)
+
+
+def device_day_history(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The readings of all inputs archived by day, one time-ordered list per device and day."""
+    out = out or work_dir(spark, "day-history")
+    archive_days(R.merge_sources(C.tagged_readings(spark, base)), out)
+    return spark.read.parquet(out).select("device_id", "day", "n", "readings")

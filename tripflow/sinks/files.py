@@ -10,6 +10,9 @@ from tripflow.schemas import CHANGELOG_COLUMNS
 # Timestamps in exported files: UTC with milliseconds and an explicit offset.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 
+# How a missing value is written, since an empty one is text.
+MISSING = "\\N"
+
 
 def file_options(fmt: str) -> dict[str, str]:
     """Writer and reader options that make CSV or JSON exports round-trip exactly."""
@@ -18,15 +21,23 @@ def file_options(fmt: str) -> dict[str, str]:
     opts = {"timestampFormat": TIMESTAMP_FORMAT}
     if fmt == "csv":
         opts["header"] = "true"
+        # A value may hold quotes and line ends, or be empty, which is not the same as missing.
+        opts |= {"quoteAll": "true", "escape": '"', "multiLine": "true", "nullValue": MISSING, "emptyValue": ""}
         # The CSV writer trims strings unless told not to.
         opts["ignoreLeadingWhiteSpace"] = opts["ignoreTrailingWhiteSpace"] = "false"
     return opts
 
 
 def report_line(reports: DataFrame, sep: str = ";") -> DataFrame:
-    """One text line per report holding all its columns, trip_id first."""
+    """One text line per report holding all its columns, trip_id first.
+
+    Line ends and backslashes inside a value are written as ``\\n``, ``\\r`` and ``\\\\``.
+    """
     cols = [F.col(c).cast("string") if c not in ("start_time", "end_time") else F.date_format(c, TIMESTAMP_FORMAT) for c in CHANGELOG_COLUMNS]
-    return reports.select(F.concat_ws(sep, *[F.coalesce(c, F.lit("")) for c in cols]).alias("value"))
+    line = F.concat_ws(sep, *[F.coalesce(c, F.lit("")) for c in cols])
+    for char, written in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+        line = F.replace(line, F.lit(char), F.lit(written))
+    return reports.select(line.alias("value"))
 
 
 def write_topic(records: DataFrame, target: str, fmt: str = "kafka", options: dict | None = None) -> None:

@@ -1,8 +1,7 @@
-"""Running stream queries to completion and the foreachBatch sinks they use."""
+"""Running stream queries to the end of what their sources hold."""
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -14,74 +13,42 @@ def start(
     stream: DataFrame,
     checkpoint: str,
     batch_fn: Callable[[DataFrame, int], None] | None = None,
-    fmt: str | None = None,
+    fmt: str = "parquet",
     path: str | None = None,
     output_mode: str = "append",
     trigger: str | None = None,
-    available_now: bool = False,
     options: dict | None = None,
 ) -> StreamingQuery:
-    """Start a query with a checkpoint, into ``batch_fn`` or a file sink."""
-    w = stream.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
-    for k, v in (options or {}).items():
-        w = w.option(k, v)
-    if available_now:
-        w = w.trigger(availableNow=True)
-    elif trigger:
-        w = w.trigger(processingTime=trigger)
-    if batch_fn is not None:
-        w = w.foreachBatch(batch_fn)
-        return w.start()
-    return w.format(fmt or "parquet").start(path)
+    """Start a query with a checkpoint, into ``batch_fn`` or a file sink.
 
-
-def run_until_idle(*queries: StreamingQuery) -> None:
-    """Process everything the sources hold, then stop the queries."""
-    try:
-        for q in queries:
-            q.processAllAvailable()
-    finally:
-        for q in queries:
-            q.stop()
-    for q in queries:
-        if q.exception() is not None:
-            raise RuntimeError(f"stream query failed: {q.exception()}")
-
-
-def batch_dir(root: str, batch_id: int) -> str:
-    """Folder of one micro-batch's output; rewriting it makes a retried batch harmless."""
-    return os.path.join(root, f"batch_id={batch_id}")
-
-
-# Input bytes per state partition when a stateful query is first started.
-BYTES_PER_STATE_PARTITION = 64 << 20
+    Without a ``trigger`` interval it takes what the source holds now and ends.
+    """
+    w = stream.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode).options(**(options or {}))
+    w = w.trigger(processingTime=trigger) if trigger else w.trigger(availableNow=True)
+    return w.foreachBatch(batch_fn).start() if batch_fn is not None else w.format(fmt).start(path)
 
 
-def _input_bytes(path: str) -> int:
-    if "://" in path and not path.startswith("file:"):
-        raise OSError("size of remote paths is not measured here")
-    if os.path.isfile(path):
-        return os.path.getsize(path)
-    return sum(os.path.getsize(os.path.join(r, n)) for r, _, names in os.walk(path) for n in names)
+def drain(stream: DataFrame, checkpoint: str, *args, **options) -> None:
+    """Run a query over what its source holds now; its errors are raised here."""
+    start(stream, checkpoint, *args, **options).awaitTermination()
 
 
 @contextmanager
-def state_partitions(spark: SparkSession, input_path: str) -> Iterator[int]:
-    """Start stateful queries with a partition count sized to their input.
+def closing_batch(spark: SparkSession, wanted: bool) -> Iterator[None]:
+    """Whether queries started here end with a batch that has no data but moves the watermark.
 
-    A stream's state partitions are fixed by its first run (the checkpoint
-    keeps them), so they are chosen once: one per 64 MB of input, at least 2,
-    at most the session's ``spark.sql.shuffle.partitions``.  Small replays
-    then do not pay per-partition state-store costs on every micro-batch,
-    while large inputs get the cluster's full setting.
+    A run that is continued later must not have one: an unbroken run has none there.
     """
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    try:
-        wanted = max(2, min(configured, -(-_input_bytes(input_path) // BYTES_PER_STATE_PARTITION)))
-    except OSError:
-        wanted = configured
-    spark.conf.set("spark.sql.shuffle.partitions", str(wanted))
+    setting = "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(wanted).lower())
     try:
-        yield wanted
+        yield
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", str(configured))
+        spark.conf.set(setting, before)
+
+
+def open_groups(query: StreamingQuery) -> int | None:
+    """Groups that a stateful query still keeps state for, None before its first micro-batch has ended."""
+    operators = (query.lastProgress or {}).get("stateOperators")
+    return operators[0]["numRowsTotal"] if operators else None

@@ -6,6 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.trip import from_millis, to_millis, trip_id
+from tripflow.streaming.tracker import HOUR_MS, NO_MARK, Clock
+
+
+def drop_late(readings: DataFrame, hours: list[tuple[int, int | None]], delay_ms: int = 120_000) -> DataFrame:
+    """Readings that a replay of one batch per arrival hour keeps, however many hours a micro-batch has.
+
+    ``hours`` are as for ``Clock.of``; there is one row for each, so their table is small.
+    """
+    clock = Clock.of(hours, delay_ms)
+    marks = [(int(h), int(m)) for h, m in zip(clock.hours, [NO_MARK, *clock.marks])]
+    table = readings.sparkSession.createDataFrame(marks, "_hour LONG, _mark LONG")
+    hour = F.floor(F.unix_millis("arrival_time") / HOUR_MS) * HOUR_MS
+    joined = readings.join(F.broadcast(table), hour == F.col("_hour"))
+    return joined.where(F.unix_millis("event_time") > F.col("_mark")).drop("_hour", "_mark")
 
 
 def sessionize_stream(readings: DataFrame, gap: str = "2 minutes", delay: str = "2 minutes") -> DataFrame:
