@@ -96,8 +96,10 @@ def test_large_group_of_near_copies(spark):
         for _ in range(k % 6):
             copy[rng.randrange(len(copy))] = f"v{rng.randrange(500)}"
         copies.append(" ".join(copy))
-    found = shingle_join.ShingleJoin(spark.createDataFrame(list(enumerate(copies)), "doc_id long, text string")).groups().collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == near_duplicate_groups(copies)
+    docs = spark.createDataFrame(list(enumerate(copies)), "doc_id long, text string")
+    for block in (1 << 14, 7):
+        found = shingle_join.ShingleJoin(docs, block=block).groups().collect()
+        assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == near_duplicate_groups(copies)
 
 
 def test_repeated_passages(docs, no_docs):

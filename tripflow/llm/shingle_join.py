@@ -8,8 +8,9 @@ similar sets differ in fewer places than the extended prefix has gaps, so they s
 
 Sets that share a key are candidates. Sizes and bitmaps rule out most, the texts themselves decide. To keep
 a large group of copies from being compared pair by pair, each set first meets two others of each of its
-keys. Under keys of more than three sets, those still apart then meet the one most like them, and only where
-that leaves likely pairs apart are all of these decided.
+keys. Under keys of more than three sets, those still apart then meet the one most like them. Where that leaves
+likely pairs apart, the n-grams themselves are brought together by key, and only links that join two groups come
+out. A key with very many sets is dealt in blocks, each two of them to a task of their own.
 """
 
 from __future__ import annotations
@@ -20,13 +21,15 @@ from contextlib import contextmanager
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tripflow.llm.components import components
 from tripflow.llm.tables import read_table, written
 from tripflow.llm.words import Words, batches, mix, ngrams
 
-_COUNTERS = 1 << 22
+_COUNTERS = 1 << 20
+_GRAMS_AT_ONCE = 1 << 21
 
 
 def shingle_sets(texts: Sequence[str | None], n: int = 5) -> Iterator[np.ndarray]:
@@ -79,6 +82,32 @@ def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * both >= percent * (len(a) + len(b) - both)
 
 
+def slices(column: pa.Array, max_bytes: int = 1 << 20) -> Iterator[slice]:
+    """Ranges of rows with about `max_bytes` of text each; a longer text has one of its own."""
+    part = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)) // max_bytes
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(column)]
+    return (slice(a, b) for a, b in zip(cuts, cuts[1:]) if b > a)
+
+
+def whole_groups(parts: Iterator[pd.DataFrame], columns: list[str]) -> Iterator[pd.DataFrame]:
+    """Frames sorted by `columns`, cut anew so that no group lies in two of them."""
+    rest = None
+    for p in parts:
+        p = p if rest is None else pd.concat((rest, p), ignore_index=True)
+        last = int(p[columns].ne(p[columns].iloc[-1]).any(axis=1).sum()) if len(p) else 0
+        rest = p.iloc[last:]
+        if last:
+            yield p.iloc[:last]
+    if rest is not None and len(rest):
+        yield rest
+
+
+def _best(side: np.ndarray, leeway: np.ndarray) -> np.ndarray:
+    """Position of the highest leeway of each value of `side`."""
+    order = np.lexsort((-leeway, side))
+    return order[np.append(True, np.diff(side[order]) != 0)[: len(order)]]
+
+
 class Bitmaps:
     """Bitmaps of many sets, by length, each also at half its length."""
 
@@ -120,11 +149,38 @@ def bloom_filters(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+#: Rows alike in these are compared with each other.
+_MEETING = ["key", "p", "q"]
+
+
+def likely_pairs(p: pd.DataFrame, meeting: np.ndarray, bitmaps: Bitmaps, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows i and j > i that meet, are of different groups and may be similar, with their leeway.
+
+    All pairs of a row i come at once, and about a million are looked at at a time."""
+    own, size, block = (p[c].to_numpy() for c in ("own", "size", "block"))
+    across = (p["p"] != p["q"]).to_numpy()
+    # Rows are in order of size, so those near enough in size follow at once.
+    place, every = meeting << 40, np.arange(len(p))
+    counts = np.searchsorted(place + size, place + 100 * size // percent, "right") - every - 1
+    start, sums = 0, np.cumsum(counts)
+    while start < len(p):
+        before = sums[start] - counts[start]
+        end = max(start + 1, int(np.searchsorted(sums, before + (1 << 20), "right")))
+        some = counts[start:end]
+        i = np.repeat(every[start:end], some)
+        j = i + 1 + np.arange(len(i)) - np.repeat(np.cumsum(some) - some, some)
+        apart = (own[i] != own[j]) & ~(across[i] & (block[i] == block[j]))
+        i, j = i[apart], j[apart]
+        leeway = bitmaps.leeway(i, j, percent)
+        yield tuple(x[leeway >= 0] for x in (i, j, leeway))
+        start = end
+
+
 class ShingleJoin:
     """`groups` has the result; the other methods are its steps."""
 
-    def __init__(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 80, frequent_share: float = 0.001):
-        self.n, self.percent, self.id_col = n, percent, id_col
+    def __init__(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 80, frequent_share: float = 0.001, block: int = 1 << 14):
+        self.n, self.percent, self.id_col, self.block = n, percent, id_col, block
         self.docs = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
         self.id_type = docs.schema[id_col].dataType.simpleString()
         rows = written(self._sets(frequent_share), "shingle-sets")
@@ -145,31 +201,39 @@ class ShingleJoin:
         """A row for each text, and one with `seen` for each n-gram that many sets of a batch have."""
         n = self.n
 
+        names = ["id", "text_key", "name", "size", "bits", "seen"]
+
+        def frequent(sets: list[np.ndarray], id_type: pa.DataType) -> pa.RecordBatch:
+            least = max(2, frequent_share * len(sets))
+            grams = np.concatenate(sets)
+            counter = (grams & np.uint64(_COUNTERS - 1)).astype(np.int32)
+            grams = grams[(np.bincount(counter, minlength=_COUNTERS) >= least)[counter]]
+            grams, seen = np.unique(grams, return_counts=True)
+            often = seen >= least
+            none = [pa.nulls(int(often.sum()), t) for t in (id_type, pa.int64(), pa.int64(), pa.binary())]
+            return pa.RecordBatch.from_arrays([*none[:2], pa.array(grams[often].view(np.int64)), *none[2:], pa.array(seen[often], pa.int64())], names)
+
         def describe(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            names = ["id", "text_key", "name", "size", "bits", "seen"]
             for part in parts:
-                sets = {}
-                name, size, bits = [], [], []
-                for grams in shingle_sets(part.column(2).to_pylist(), n):
-                    name.append(set_name(grams))
-                    size.append(len(grams))
-                    bits.append(bitmap(grams))
-                    sets[name[-1]] = grams
-                k = len(name)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(1), pa.array(name, pa.int64()), pa.array(size, pa.int64()), pa.array(bits, pa.binary()), pa.nulls(k, pa.int64())], names
-                )
-                if sets:
-                    least = max(2, frequent_share * len(sets))
-                    grams = np.concatenate(list(sets.values()))
-                    counter = (grams & np.uint64(_COUNTERS - 1)).astype(np.int32)
-                    grams = grams[(np.bincount(counter, minlength=_COUNTERS) >= least)[counter]]
-                    grams, seen = np.unique(grams, return_counts=True)
-                    often = seen >= least
-                    k = int(often.sum())
+                known, sets, held = set(), [], 0
+                for rows in slices(part.column(2)):
+                    some = part.slice(rows.start, rows.stop - rows.start)
+                    found = list(shingle_sets(some.column(2).to_pylist(), n))
+                    name = [set_name(grams) for grams in found]
+                    size, bits = pa.array([len(g) for g in found], pa.int64()), pa.array([bitmap(g) for g in found], pa.binary())
                     yield pa.RecordBatch.from_arrays(
-                        [pa.nulls(k, part.column(0).type), pa.nulls(k, pa.int64()), pa.array(grams[often].view(np.int64)), pa.nulls(k, pa.int64()), pa.nulls(k, pa.binary()), pa.array(seen[often], pa.int64())], names
+                        [some.column(0), some.column(1), pa.array(name, pa.int64()), size, bits, pa.nulls(len(found), pa.int64())], names
                     )
+                    for k, grams in zip(name, found):
+                        if k not in known:
+                            known.add(k)
+                            sets.append(grams)
+                            held += len(grams)
+                    if held > _GRAMS_AT_ONCE:
+                        yield frequent(sets, part.column(0).type)
+                        sets, held = [], 0
+                if sets:
+                    yield frequent(sets, part.column(0).type)
 
         keyed = self.docs.select("id", F.xxhash64("text").alias("text_key"), "text")
         return keyed.mapInArrow(describe, f"id {self.id_type}, text_key long, name long, size long, bits binary, seen long")
@@ -180,9 +244,9 @@ class ShingleJoin:
         frequent = self.docs.sparkSession.sparkContext.broadcast(self.frequent)
 
         def keys(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for part in parts:
+            for part, rows in ((p, r) for p in parts for r in slices(p.column(0))):
                 done, key, size = {}, [], []
-                for grams in shingle_sets(part.column(0).to_pylist(), n):
+                for grams in shingle_sets(part.column(0)[rows.start : rows.stop].to_pylist(), n):
                     if len(grams) and (name := set_name(grams)) not in done:
                         done[name] = True
                         key.append(prefix_keys(grams, frequent.value, percent))
@@ -211,20 +275,13 @@ class ShingleJoin:
 
         return sized.join(side("a"), "a").join(side("b"), "b").mapInPandas(rule_out, "a long, b long")
 
-    def links(self, pairs: DataFrame) -> DataFrame:
-        """Those of the pairs whose texts are similar."""
-        n, percent = self.n, self.percent
+    def texts(self, names: DataFrame) -> DataFrame:
+        """(name, text): a text of each of the named sets."""
         # As these are written, Spark knows before it plans the join whether they are few enough to send to the
         # texts. If not, it sends Bloom filters of at most 8 MB and shuffles the texts that pass.
-        needed = written(
-            pairs.select(F.explode(F.array("a", "b")).alias("name"))
-            .distinct()
-            .join(self.sets, "name")
-            .select("name", "size", "row.id", "row.text_key"),
-            "candidate-rows",
-        )
+        needed = written(names.distinct().join(self.sets, "name").select("name", "size", "row.id", "row.text_key"), "candidate-rows")
         with bloom_filters(needed.sparkSession):
-            texts = written(
+            return written(
                 self.docs.withColumn("text_key", F.xxhash64("text"))
                 .join(needed.where("size > 0"), ["id", "text_key"])  # Spark makes filters of filtered tables only
                 .select("name", "text")
@@ -232,14 +289,22 @@ class ShingleJoin:
                 "candidate-texts",
             )
 
-        def decide(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for p in parts:
-                texts = dict(zip(p["a"], p["text_a"])) | dict(zip(p["b"], p["text_b"]))
+    def links(self, pairs: DataFrame) -> DataFrame:
+        """Those of the pairs whose texts are similar."""
+        n, percent = self.n, self.percent
+        texts = self.texts(pairs.select(F.explode(F.array("a", "b")).alias("name")))
+
+        def decide(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part, rows in ((p, r) for p in parts for r in slices(p.column(2))):
+                a, b, text_a, text_b = (c[rows.start : rows.stop].to_pylist() for c in part.columns)
+                texts = dict(zip(a, text_a)) | dict(zip(b, text_b))
                 grams = dict(zip(texts, shingle_sets(list(texts.values()), n)))
-                yield p.loc[[_similar(grams[a], grams[b], percent) for a, b in zip(p["a"], p["b"])], ["a", "b"]]
+                similar = pa.array([_similar(grams[x], grams[y], percent) for x, y in zip(a, b)])
+                yield part.select(["a", "b"])[rows.start : rows.stop].filter(similar)
 
         side = lambda x: texts.select(F.col("name").alias(x), F.col("text").alias(f"text_{x}"))
-        return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(decide, "a long, b long")
+        both = pairs.join(side("a"), "a").join(side("b"), "b")
+        return both.select("a", "b", "text_a", "text_b").mapInArrow(decide, "a long, b long")
 
     @staticmethod
     def long_lists(shared: DataFrame) -> DataFrame:
@@ -249,63 +314,83 @@ class ShingleJoin:
         lists = shared.groupBy("key").agg(F.count("*").alias("n"), mark(1), mark(2)).where("n > 3")
         return shared.join(lists.groupBy("n", "mark_1", "mark_2").agg(F.min("key").alias("key")).select("key"), "key").select("key", "name")
 
-    def still_apart(self, listed: DataFrame, groups: DataFrame, nearest: bool) -> DataFrame:
-        """Likely pairs (a, b) of sets that share a key but no group so far, with `left_out` false.
+    def _by_key(self, listed: DataFrame, groups: DataFrame, per_set: DataFrame) -> DataFrame:
+        """Rows (key, p, q, block, name, own, size and the columns of `per_set`) of keys whose sets are not yet of
+        one group, together and in order of size for each (key, p, q).
+
+        The sets of a key are numbered by size and cut into blocks. Blocks p and q of a key meet once."""
+        placed = listed.join(groups.withColumnRenamed("node", "name"), "name", "left").select("key", "name", F.coalesce("component", "name").alias("own"))
+        mixed = placed.groupBy("key").agg(F.min("own").alias("first"), F.max("own").alias("last"), F.count("*").alias("n")).where("first != last")
+        rows = placed.join(mixed.select("key", "n"), "key").join(self.sets.select("name", "size"), "name")
+        place = F.row_number().over(Window.partitionBy("key").orderBy("size", "name")) - 1
+        rows = rows.withColumn("block", F.floor(place / self.block).cast("int"))
+        rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.floor((F.col("n") - 1) / self.block).cast("int"))))
+        rows = rows.select("key", F.least("block", "other").alias("p"), F.greatest("block", "other").alias("q"), "block", "name", "own", "size")
+        return rows.join(per_set, "name").repartition("key", "p", "q").sortWithinPartitions("key", "p", "q", "size", "name")
 
-        With `nearest`, only the likeliest partner of each set under each key; a key that has other likely
-        pairs is then named by a row with `left_out` true and the key as a and b."""
+    def nearest(self, listed: DataFrame, groups: DataFrame) -> DataFrame:
+        """Pairs (a, b) of each set under each key and the likeliest partner in another group, `left_out` false.
+
+        A key that has other likely pairs is named by a row with `left_out` true and the key as a and b."""
         percent = self.percent
-        group = F.coalesce("component", "name")
-        placed = listed.join(groups.withColumnRenamed("node", "name"), "name", "left").select("key", "name", group.alias("own"))
-        mixed = placed.groupBy("key").agg(F.min("own").alias("first"), F.max("own").alias("last")).where("first != last").select("key")
-        rows = placed.join(mixed, "key").join(self.sets.select("name", "size", "bits"), "name")
-        rows = rows.repartition("key").sortWithinPartitions("key", "size", "name")
 
         def compare(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            rest = None
-            for p in parts:
-                p = p if rest is None else pd.concat((rest, p), ignore_index=True)
-                last = p["key"].ne(p["key"].iloc[-1]).sum()  # the last key may go on in the next part
-                rest = p.iloc[last:]
-                yield from within_keys(p.iloc[:last])
-            if rest is not None:
-                yield from within_keys(rest)
-
-        def within_keys(p: pd.DataFrame) -> Iterator[pd.DataFrame]:
-            if not len(p):
-                return
-            key, name, own, size = (p[c].to_numpy() for c in ("key", "name", "own", "size"))
-            bitmaps = Bitmaps(p["bits"].tolist(), size)
-            # Rows are in order of key and size, so those near enough in size follow at once.
-            of_key = np.cumsum(np.append(0, key[1:] != key[:-1])) << 40
-            every = np.arange(len(p))
-            counts = np.searchsorted(of_key + size, of_key + 100 * size // percent, "right") - every - 1
-            found, more, start, sums = [], [], 0, np.cumsum(counts)
-            while start < len(p):
-                before = sums[start] - counts[start]
-                end = max(start + 1, int(np.searchsorted(sums, before + (1 << 20), "right")))
-                some = counts[start:end]
-                i = np.repeat(every[start:end], some)
-                j = i + 1 + np.arange(len(i)) - np.repeat(np.cumsum(some) - some, some)
-                i, j = (x[own[i] != own[j]] for x in (i, j))
-                leeway = bitmaps.leeway(i, j, percent)
-                i, j, leeway = (x[leeway >= 0] for x in (i, j, leeway))
-                if nearest:
-                    kept = np.zeros(len(i), dtype=bool)
-                    for side in (i, j):
-                        order = np.lexsort((-leeway, side))
-                        kept[order[np.append(True, np.diff(side[order]) != 0)[: len(order)]]] = True
-                    more.append(np.unique(key[i[~kept]]))
-                    i, j = i[kept], j[kept]
-                found.append(np.sort(np.stack((name[i], name[j]), axis=1), axis=1))
-                start = end
-            yield pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"]).assign(left_out=False)
-            if more:
-                keys = np.unique(np.concatenate(more))
+            for p in whole_groups(parts, _MEETING):
+                meeting, key, name = p.groupby(_MEETING, sort=False).ngroup().to_numpy(), p["key"].to_numpy(), p["name"].to_numpy()
+                likely, kept = np.zeros(meeting[-1] + 1, dtype=np.int64), []
+                best, partner = np.full(len(p), -1), np.full(len(p), -1)
+                for i, j, leeway in likely_pairs(p, meeting, Bitmaps(p["bits"].tolist(), p["size"].to_numpy()), percent):
+                    likely += np.bincount(meeting[i], minlength=len(likely))
+                    of_i, of_j = _best(i, leeway), _best(j, leeway)
+                    kept.append(np.stack((i[of_i], j[of_i]), axis=1))
+                    of_j = of_j[leeway[of_j] > best[j[of_j]]]
+                    best[j[of_j]], partner[j[of_j]] = leeway[of_j], i[of_j]
+                met = np.flatnonzero(partner >= 0)
+                pairs = np.unique(np.concatenate((*kept, np.stack((partner[met], met), axis=1))), axis=0)
+                names = np.sort(name[pairs], axis=1)
+                yield pd.DataFrame(names, columns=["a", "b"]).assign(left_out=False)
+                more = likely > np.bincount(meeting[pairs[:, 0]], minlength=len(likely))
+                keys = np.unique(key[more[meeting]])
                 yield pd.DataFrame({"a": keys, "b": keys, "left_out": True})
 
+        rows = self._by_key(listed, groups, self.sets.select("name", "bits"))
         return rows.mapInPandas(compare, "a long, b long, left_out boolean").distinct()
 
+    def joining_links(self, listed: DataFrame, groups: DataFrame) -> DataFrame:
+        """Links (a, b) of sets that share a key: enough to join all groups that such links join."""
+        n, percent = self.n, self.percent
+
+        def grams(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part, rows in ((p, r) for p in parts for r in slices(p.column(1))):
+                sets = [g.tobytes() for g in shingle_sets(part.column(1)[rows.start : rows.stop].to_pylist(), n)]
+                yield pa.RecordBatch.from_arrays([part.column(0)[rows.start : rows.stop], pa.array(sets, pa.binary())], ["name", "grams"])
+
+        def join(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for p in whole_groups(parts, _MEETING):
+                meeting, name, own = p.groupby(_MEETING, sort=False).ngroup().to_numpy(), p["name"].to_numpy(), p["own"].tolist()
+                sets = [np.frombuffer(g, dtype=np.uint64) for g in p["grams"]]
+                above: dict[int, int] = {}
+                links = []
+
+                def group(x: int) -> int:
+                    while (up := above.get(x, x)) != x:
+                        above[x] = x = above.get(up, up)
+                    return x
+
+                for i, j, leeway in likely_pairs(p, meeting, Bitmaps([bitmap(g) for g in sets], p["size"].to_numpy()), percent):
+                    order = np.argsort(-leeway, kind="stable")
+                    for x, y in zip(i[order].tolist(), j[order].tolist()):
+                        of_x, of_y = group(own[x]), group(own[y])
+                        if of_x != of_y and _similar(sets[x], sets[y], percent):
+                            above[of_x] = of_y
+                            links.append((name[x], name[y]))
+                yield pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
+
+        open_sets = listed.select("name").distinct()
+        texts = self.texts(open_sets).select("name", "text")
+        sets = written(texts.mapInArrow(grams, "name long, grams binary"), "candidate-sets")
+        return self._by_key(listed, groups, sets).mapInPandas(join, "a long, b long")
+
     def groups(self) -> DataFrame:
         """One row per row of the documents: its id, `n_shingles` and `component_id`, the smallest id of all
         that links lead to. Texts without words, nulls among them, are on their own."""
@@ -315,13 +400,12 @@ class ShingleJoin:
         links = written(self.links(written(self.likely(first), "pairs")), "links")
         found = components(links)
         listed = written(self.long_lists(shared), "long-lists")
-        for nearest in (True, False):
-            pairs = written(self.still_apart(listed, found, nearest), "pairs")
-            links = self.links(pairs.where("NOT left_out").select("a", "b"))
-            found = components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionAll(links))
-            listed = listed.join(pairs.where("left_out").select(F.col("a").alias("key")), "key", "left_semi")
-            if nearest and listed.isEmpty():
-                break
+        grouped = lambda links: components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionAll(links))
+        pairs = written(self.nearest(listed, found), "pairs")
+        found = grouped(self.links(pairs.where("NOT left_out").select("a", "b")))
+        listed = written(listed.join(pairs.where("left_out").select(F.col("a").alias("key")), "key", "left_semi"), "open-lists")
+        if not listed.isEmpty():
+            found = grouped(self.joining_links(listed, found))
         named = self.rows.join(found.withColumnRenamed("node", "name"), "name", "left").select(
             "id", "size", F.when(F.col("size") > 0, F.coalesce("component", "name")).alias("own")
         )
