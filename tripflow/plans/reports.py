@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.operators import changelog as CL
+from tripflow.operators.erase import device_rows
+from tripflow.operators.history import trip_versions
 from tripflow.operators.load import fleet_load
 from tripflow.plans import common as C
 from tripflow.schemas import CHANGELOG
@@ -58,6 +60,26 @@ def upsert_trip_index(spark: SparkSession, base: str, out: str | None = None) ->
     return table.read()
 
 
+def trip_table_history(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Every version of each trip in the current-trips table, with the batch that replaced it."""
+    versions = trip_versions(read_table(spark, base, C.INDEX), read_table(spark, base, C.CHANGELOG))
+    return C.write_and_read(versions, spark, "trip-history", out)
+
+
+def erase_devices(spark: SparkSession, base: str, serials: tuple[str, ...] = ("70000001",), out: str | None = None) -> DataFrame:
+    """Write every stored table without the rows of the given devices; how many rows went and stayed.
+
+    The tables under ``base`` stay as they are; the new ones are under ``out``.
+    """
+    out, counts = out or work_dir(spark, "erased"), []
+    for name in (C.TOPIC, C.SHARDS, C.FILES, C.PARTIALS, C.CHANGELOG, C.INDEX):
+        table = read_table(spark, base, name)
+        table.where(~device_rows(table, list(serials))).write.parquet(f"{out}/{name}.parquet")
+        kept = read_table(spark, out, name).count()
+        counts.append((name, table.count() - kept, kept))
+    return spark.createDataFrame(counts, "table_name string, erased long, kept long")
+
+
 def fleet_trip_load(spark: SparkSession, base: str) -> DataFrame:
     """Per hour, how many trips and vehicles of the current-trips table were under way, and how many trips at once."""
     return fleet_load(upsert_trip_index(spark, base))

@@ -128,13 +128,14 @@ def track_topic(
     return out
 
 
-def _current_trips(spark: SparkSession, out: str) -> DataFrame:
+def current_trips(spark: SparkSession, out: str) -> DataFrame:
+    """The newest report of each trip that a tracking job under ``out`` has delivered."""
     return _trip_table(spark, f"{out}/trips").read().select(*REPORT_COLUMNS)
 
 
 def topic_trip_tracking(spark: SparkSession, base: str) -> DataFrame:
     """Live job: the current-trips table after the whole topic has streamed through."""
-    return _current_trips(spark, track_topic(spark, base))
+    return current_trips(spark, track_topic(spark, base))
 
 
 def trip_report_changelog(spark: SparkSession, base: str) -> DataFrame:
@@ -151,7 +152,7 @@ def resume_trip_tracking(spark: SparkSession, base: str, stop_after: int = 100)
     out = work_dir(spark, "topic-resume")
     track_topic(spark, base, out, stop_after=stop_after, console_rows=0)
     track_topic(spark, base, out, console_rows=0)
-    return _current_trips(spark, out)
+    return current_trips(spark, out)
 
 
 def idle_timeout_trips(spark: SparkSession, base: str, idle_ms: int = 5_000) -> DataFrame:

@@ -11,10 +11,12 @@ from tripflow.operators.audits import collect_readings
 from tripflow.operators.days import archive_days
 from tripflow.operators.days import daily_mileage as mileage
 from tripflow.operators.live import live_assignments, reconcile
+from tripflow.operators.repair import inherited_ids, repaired_trips
 from tripflow.operators.trip_store import DAY_MS, TripStore
 from tripflow.plans import common as C
-from tripflow.plans.readings import batched_readings
 from tripflow.plans.oracle import TOPIC_TRIPS_CTE
+from tripflow.plans.readings import batched_readings
+from tripflow.plans.streams import current_trips, track_topic
 from tripflow.schemas import RUNNING, TRIP_COLUMNS
 from tripflow.session import work_dir
 from tripflow.sources.envelope import topic_envelope
@@ -135,6 +137,16 @@ def live_trip_reconciliation(spark: SparkSession, base: str, gap_ms: int = TR.DE
     return reconcile(live_assignments(batched_readings(spark, base)), gap_ms)
 
 
+def repair_live_trips(spark: SparkSession, base: str, gap_ms: int = TR.DEFAULT_GAP_MS, out: str | None = None) -> DataFrame:
+    """The live job's trips replaced by those of all readings, under their old ids where possible.
+
+    The repaired table is written as a whole, so live trips whose id no drive took are gone from it.
+    """
+    live = current_trips(spark, track_topic(spark, base, console_rows=0))
+    inherited = inherited_ids(live_assignments(batched_readings(spark, base)), live, gap_ms)
+    return C.write_and_read(repaired_trips(sessionize_trips(spark, base, gap_ms), inherited, live), spark, "repaired-trips", out)
+
+
 def daily_mileage(spark: SparkSession, base: str, gap_ms: int = TR.DEFAULT_GAP_MS) -> DataFrame:
     """Per vehicle and day: distance, and time moved and stood, over the readings of all inputs."""
     return mileage(R.merge_sources(C.tagged_readings(spark, base)), gap_ms)
