@@ -15,6 +15,7 @@ from tripflow.operators import trips as TR
 from tripflow.plans import common as C
 from tripflow.schemas import CHANGELOG, CHANGELOG_COLUMNS, DEVICE_STATUS, ENVELOPE_COLUMNS, REPORT_COLUMNS, TRIP_COLUMNS
 from tripflow.session import configure, work_dir
+from tripflow.sinks.archive import RecordArchive
 from tripflow.sinks.files import file_options, report_line, write_topic
 from tripflow.sinks.keyed_table import KeyedTable
 from tripflow.sources.envelope import file_envelope, shard_envelope, topic_envelope
@@ -69,6 +70,24 @@ def union_envelopes(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(_drain(merged, spark, "union-envelopes")).select(*ENVELOPE_COLUMNS)
 
 
+def raw_record_archive(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The topic's and the shard stream's records archived by day, each once.
+
+    A run with the same ``out`` goes on from the positions that the last one saved.
+    """
+    configure(spark)
+    out = out or work_dir(spark, "raw-archive")
+    archive = RecordArchive(spark, f"{out}/records")
+    name = lambda source, column: (F.lit(source).alias("source"), F.col(column).alias("stream"))
+    records = {
+        "topic": topic_envelope(stream_table(spark, base, C.TOPIC), *name("topic", "topic")),
+        "shard": shard_envelope(stream_table(spark, base, C.SHARDS), *name("shard", "stream_name")),
+    }
+    for source, stream in records.items():
+        drain(stream, f"{out}/_checkpoint_{source}", lambda batch, _: archive.add(batch))
+    return archive.read()
+
+
 # -- the live trip tracker ------------------------------------------------------------
 
 

@@ -11,24 +11,25 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.schemas import ENVELOPE_COLUMNS
 
 
-def topic_envelope(records: DataFrame) -> DataFrame:
-    """Topic records (key, value, partition, offset, timestamp, ...) as envelopes."""
+def topic_envelope(records: DataFrame, *extra: Column) -> DataFrame:
+    """Topic records (key, value, partition, offset, timestamp, ...) as envelopes, with ``extra`` columns if any."""
     return records.select(
         F.col("key").cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
         F.col("partition").cast("string").alias("partition"),
         F.col("offset").cast("string").alias("offset"),
         F.col("timestamp").cast("timestamp").alias("timestamp"),
+        *extra,
     )
 
 
-def shard_envelope(records: DataFrame) -> DataFrame:
+def shard_envelope(records: DataFrame, *extra: Column) -> DataFrame:
     """Shard-stream records as envelopes: the shard is the partition, the sequence number the offset."""
     return records.select(
         F.col("partition_key").cast("binary").alias("key"),
@@ -36,6 +37,7 @@ def shard_envelope(records: DataFrame) -> DataFrame:
         F.col("shard_id").alias("partition"),
         F.col("sequence_number").alias("offset"),
         F.col("approximate_arrival_timestamp").cast("timestamp").alias("timestamp"),
+        *extra,
     )
 
 
