@@ -30,7 +30,7 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 CONTAINERS = frozenset("body main article section div nav header footer aside form table tbody tr td ul ol dl figure".split())
-_INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
+_INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 #: Not part of an article. A form may also be wrapped around a whole page, so it is judged like class words.
 _JUNK_TAGS = frozenset("nav footer aside menu dialog".split())
 #: Words in a container's class, id or role that mark menus, notices, adverts and readers' comments.
@@ -39,10 +39,14 @@ JUNK_WORDS = frozenset(
     "disqus footer masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo related "
     "replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that mark what readers wrote. Such a container is only taken for the article if it has the page's title.
+COMMENT_WORDS = re.compile(r"comments?(?:list|area|body|box|section|text|thread)?|disqus|replies|respond")
 #: Names such as has-sidebar tell what is beside or inside a container, not what it is.
 _STATE = re.compile(r"(?<!\S)(?:has|no|with|without)[-_]\S*")
 _MARKED = re.compile(r"/(?:article|main)(?![^./])")
 _LONG = 140
+#: Levels that a path has; elements further down have the path of the last one, so deep pages need little memory.
+_DEPTH = 64
 #: Share of a host's text that has to agree on a path.
 _MOST = 0.7
 
@@ -57,12 +61,12 @@ class Block(NamedTuple):
 
 
 class Container:
-    """An element around blocks. `junk` is "tag" or "name" if one of these speaks against it, else empty."""
+    """An element around blocks. `junk` is "tag", "name" or "comments" if one of these speaks against it, else empty."""
 
-    __slots__ = ("tag", "path", "around", "junk", "plain")
+    __slots__ = ("tag", "path", "around", "junk", "plain", "titled")
 
     def __init__(self, tag: str, path: str, around: Container | None, junk: str):
-        self.tag, self.path, self.around, self.junk, self.plain = tag, path, around, junk, 0
+        self.tag, self.path, self.around, self.junk, self.plain, self.titled = tag, path, around, junk, 0, False
 
     def within(self, other: Container) -> bool:
         at: Container | None = self
@@ -119,6 +123,9 @@ def text_blocks(html: str | None) -> list[Block]:
             found.append((stack[-1], "".join(held), plain, title))
             stack[-1].plain += plain
             held.clear()
+            at = stack[-1] if title else None
+            while at and not at.titled:
+                at.titled, at = True, at.around
 
     def hold(text: str) -> int:
         if text:
@@ -145,13 +152,19 @@ def text_blocks(html: str | None) -> list[Block]:
                 continue
             names = " ".join(a or b or c for a, b, c in _ATTRIBUTE.findall(token["rest"])).lower()
             page_header = tag == "header" and not any(c.tag in ("article", "main") for c in stack)
-            named = tag == "form" or tag != "body" and not JUNK_WORDS.isdisjoint(re.split(r"[^a-z]+", _STATE.sub("", names)))
+            words = [] if tag == "body" else re.split(r"[^a-z]+", _STATE.sub("", names))
+            named = tag == "form" or not JUNK_WORDS.isdisjoint(words)
             label = ".".join([tag, *sorted(re.sub(r"\d+", "0", names).split())])
             junk = "tag" if tag in _JUNK_TAGS or page_header else "name" if named else ""
-            stack.append(Container(tag, f"{stack[-1].path}/{label}", stack[-1], junk))
+            junk = "comments" if any(map(COMMENT_WORDS.fullmatch, words)) else junk
+            path = f"{stack[-1].path}/{label}" if len(stack) <= _DEPTH else stack[-1].path
+            stack.append(Container(tag, path, stack[-1], junk))
             containers.append(stack[-1])
     plain += hold(html[at:])
     end_block()
+    for c in containers:
+        if c.junk == "comments" and c.titled:
+            c.junk = "name"
 
     def blocks(kinds: tuple[str, ...]) -> list[Block]:
         clear = cleared(containers, kinds)
