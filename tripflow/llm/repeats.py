@@ -23,6 +23,7 @@ from tripflow.llm.tables import read_table, written
 from tripflow.llm.words import Words, batches, mix, ngrams
 
 _PREFIX = 8
+_BLOCK_WORDS = 1 << 15
 
 
 class _Suffixes:
@@ -42,14 +43,26 @@ class _Suffixes:
 
 
 def _bit_filter(shared: DataFrame, most_bits: int) -> np.ndarray:
-    """A bitmap of the prefixes, with 16 bits for each up to `most_bits` in all."""
+    """A bitmap of the prefixes, with 16 bits for each up to `most_bits` in all.
+
+    Tasks put it together in blocks, so that the driver holds no rows, only the bitmap itself.
+    """
     bits = min(most_bits, max(1 << 16, 1 << (16 * shared.count()).bit_length()))
+    words = min(bits // 64, _BLOCK_WORDS)
+
+    def block(p: pd.DataFrame) -> pd.DataFrame:
+        out = np.zeros(words, dtype=np.int64)
+        out[p["word"].to_numpy() % words] = p["bits"].to_numpy()
+        return pd.DataFrame({"block": p["block"].iloc[:1], "bits": [out.tobytes()]})
+
     at = F.col("prefix").bitwiseAND(F.lit(bits - 1))
     one = F.expr("shiftleft(1L, CAST(at % 64 AS INT))")
-    filled = shared.select(at.alias("at")).groupBy(F.floor(F.col("at") / 64).alias("word")).agg(F.bit_or(one).alias("bits")).toPandas()
-    out = np.zeros(bits // 64, dtype=np.int64)
-    out[filled["word"].to_numpy(dtype=np.int64)] = filled["bits"].to_numpy(dtype=np.int64)
-    return out.view(np.uint64)
+    filled = shared.select(at.alias("at")).groupBy(F.floor(F.col("at") / 64).alias("word")).agg(F.bit_or(one).alias("bits"))
+    blocks = filled.withColumn("block", F.floor(F.col("word") / words)).groupBy("block").applyInPandas(block, "block long, bits binary")
+    out = np.zeros((bits // 64 // words, words), dtype=np.int64)
+    for number, data in blocks.toLocalIterator():
+        out[number] = np.frombuffer(data, dtype=np.int64)
+    return out.reshape(-1).view(np.uint64)
 
 
 def repeated_ranges(docs: DataFrame, width: int = 35, most_bits: int = 1 << 28, group_rows: int = 1 << 16) -> DataFrame:
