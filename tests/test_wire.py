@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from tripflow.functions.wire import SPEED_PATTERN, TIME_PATTERN
 from tripflow.operators.readings import classify, quarantine_records, parse_events
 from tripflow.schemas import ENVELOPE
 
@@ -53,6 +54,11 @@ def test_reasons_and_values(spark):
             assert r.device_id == "7"
 
 
+def test_each_field_is_parsed_once(spark):
+    plan = classify(_envelope(spark, [CASES[0][0]]))._jdf.queryExecution().optimizedPlan().toString()
+    assert [plan.count(pattern) for pattern in (TIME_PATTERN, SPEED_PATTERN)] == [1, 1]
+
+
 def test_every_row_is_accepted_or_rejected(spark):
     env = _envelope(spark, [c[0] for c in CASES])
     assert parse_events(env).count() + quarantine_records(env).count() == len(CASES)

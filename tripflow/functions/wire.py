@@ -28,8 +28,8 @@ FIELD_SEPARATOR = ";"
 TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{1,3}\z"
 # Accepted speed text after trimming: plain decimal or exponent notation.
 SPEED_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
-# Leading or trailing white space, carriage returns included.
-EDGE_SPACE = r"^\s+|\s+\z"
+# White space around a field, carriage returns included.
+SPACE = " \t\n\x0b\f\r"
 
 
 def is_valid_utf8(payload: Column) -> Column:
@@ -49,39 +49,37 @@ def split_fields(line: Column) -> Column:
 
 def trim_space(text: Column) -> Column:
     """Remove surrounding white space, carriage returns and tabs included."""
-    return F.regexp_replace(text, EDGE_SPACE, "")
+    return F.btrim(text, F.lit(SPACE))
 
 
 def event_time_from_field(text: Column) -> Column:
     """Parse the time field strictly as a UTC instant; null when it does not parse."""
-    padded = F.concat(F.substring(text, 1, 20), F.rpad(F.substring(text, 21, 3), 3, "0"), F.lit("Z"))
-    parsed = F.try_to_timestamp(padded, F.lit("yyyy-MM-dd HH:mm:ss.SSSX"))
-    return F.when(text.rlike(TIME_PATTERN), parsed)
+    # A cast reads a time several times as fast as a format does, and the pattern makes it as strict.
+    return F.when(text.rlike(TIME_PATTERN), F.concat(text, F.lit("Z")).try_cast("timestamp"))
 
 
 def speed_from_field(text: Column) -> Column:
-    """Parse a trimmed speed field; null unless it is a finite number."""
+    """Parse a speed field, trimmed first; null unless it is a finite number."""
     trimmed = trim_space(text)
     value = trimmed.try_cast("double")
     finite = ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
     return F.when(trimmed.rlike(SPEED_PATTERN) & finite, value)
 
 
-def reading_fields(line: Column) -> dict[str, Column]:
-    """Raw device, time and speed fields of a line (null when missing)."""
-    parts = split_fields(line)
+def reading_fields(parts: Column) -> dict[str, Column]:
+    """Raw device, time and speed of a line's fields (null when missing), and the number of fields."""
     return {"device": F.get(parts, 0), "time": F.get(parts, 1), "speed": F.get(parts, 2), "n": F.size(parts)}
 
 
-def reject_reason(payload_valid: Column, line: Column) -> Column:
+def reject_reason(payload_valid: Column, parts: Column, event_time: Column, speed: Column) -> Column:
     """The first broken rule of a line, or null when the line is a valid reading.
 
-    ``payload_valid`` says whether the payload decoded as UTF-8; ``line`` is
-    the decoded text (null when the payload was null).
+    ``payload_valid`` says whether the payload decoded as UTF-8; ``parts`` are the line's fields (null when the payload
+    was null), and ``event_time`` and ``speed`` what they were parsed to.
     """
-    f = reading_fields(line)
+    f = reading_fields(parts)
     missing = (
-        line.isNull()
+        parts.isNull()
         | (f["n"] < 3)
         | (F.coalesce(f["device"], F.lit("")) == "")
         | (F.coalesce(f["time"], F.lit("")) == "")
@@ -90,8 +88,8 @@ def reject_reason(payload_valid: Column, line: Column) -> Column:
     return (
         F.when(~payload_valid, F.lit("bad_encoding"))
         .when(missing, F.lit("missing_field"))
-        .when(event_time_from_field(f["time"]).isNull(), F.lit("bad_time"))
-        .when(speed_from_field(f["speed"]).isNull(), F.lit("bad_speed"))
+        .when(event_time.isNull(), F.lit("bad_time"))
+        .when(speed.isNull(), F.lit("bad_speed"))
     )
 
 

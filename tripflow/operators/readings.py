@@ -14,6 +14,7 @@ from tripflow.functions.wire import (
     reading_fields,
     reject_reason,
     speed_from_field,
+    split_fields,
 )
 from tripflow.schemas import ENVELOPE_COLUMNS, READING_COLUMNS
 
@@ -41,15 +42,18 @@ def classify(envelope: DataFrame, from_text: bool = False) -> DataFrame:
     if from_text:
         text = F.regexp_replace(text, "^" + BOM, "")
         valid = valid & ~F.coalesce(F.instr(text, REPLACEMENT) > 0, F.lit(False))
-    staged = envelope.select(*ENVELOPE_COLUMNS, text.alias("_line"), valid.alias("_valid"))
-    f = reading_fields(F.col("_line"))
-    reason = reject_reason(F.col("_valid"), F.col("_line"))
-    return staged.select(
+    # Each step uses what the one before it has worked out, so that no field is split or parsed twice.
+    split = envelope.select(*ENVELOPE_COLUMNS, split_fields(text).alias("_parts"), valid.alias("_valid"))
+    f = reading_fields(F.col("_parts"))
+    parsed = split.select(
+        "*", event_time_from_field(f["time"]).alias("event_time"), speed_from_field(f["speed"]).alias("speed")
+    )
+    return parsed.select(
         *ENVELOPE_COLUMNS,
-        reason.alias("reason"),
+        reject_reason(*map(F.col, ("_valid", "_parts", "event_time", "speed"))).alias("reason"),
         f["device"].alias("device_id"),
-        event_time_from_field(f["time"]).alias("event_time"),
-        speed_from_field(f["speed"]).alias("speed"),
+        "event_time",
+        "speed",
         F.col("timestamp").alias("arrival_time"),
     )
 
