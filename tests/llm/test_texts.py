@@ -102,6 +102,16 @@ def test_large_group_of_near_copies(spark):
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == near_duplicate_groups(copies)
 
 
+def test_sets_of_one_passage_meet_once(spark):
+    """Keys of near copies each lack another copy; their sets are not listed again under every key."""
+    rows = [(key, name, 0, 9, 9) for key in range(1, 9) for name in range(10) if name != key]
+    shared = spark.createDataFrame(rows + [(20, name, 0, 5, 4) for name in (0, 2, 3, 5)], "key long, name long, low long, high long, n long")
+    lists = {}
+    for r in shingle_join.ShingleJoin.long_lists(shared).collect():
+        lists.setdefault(r.key, []).append(r.name)
+    assert sorted(map(sorted, lists.values())) == [list(range(10)), [0, 2, 3, 5]]
+
+
 def test_repeated_passages(docs, no_docs):
     lists = [WORD.findall(t or "") for t in texts()]
     runs = Counter(tuple(w[i : i + 35]) for w in lists for i in range(len(w) - 34))

@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tripflow.llm.components import components
-from tripflow.llm.tables import read_table, written
+from tripflow.llm.tables import in_few_files, read_table, written
 from tripflow.llm.words import Words, batches, mix, ngrams
 
 _COUNTERS = 1 << 20
@@ -186,12 +186,10 @@ class ShingleJoin:
         rows = written(self._sets(frequent_share), "shingle-sets")
         #: Each row's set, with the hash of its text.
         self.rows = rows.where("seen IS NULL").select("id", "text_key", "name", "size")
-        self.sets = written(
-            rows.where("seen IS NULL AND size > 0").groupBy("name").agg(
-                F.first("size").alias("size"), F.first("bits").alias("bits"), F.min(F.struct("id", "text_key")).alias("row")
-            ),
-            "distinct-sets",
+        sets = rows.where("seen IS NULL AND size > 0").groupBy("name").agg(
+            F.first("size").alias("size"), F.first("bits").alias("bits"), F.min(F.struct("id", "text_key")).alias("row")
         )
+        self.sets = written(in_few_files(sets), "distinct-sets")
         # A set has some hundred n-grams, so at most some hundred over `frequent_share` can be this frequent.
         least = frequent_share * self.sets.count()
         often = rows.where("seen IS NOT NULL").groupBy("name").agg(F.sum("seen").alias("seen")).where(F.col("seen") >= least)
@@ -239,7 +237,8 @@ class ShingleJoin:
         return keyed.mapInArrow(describe, f"id {self.id_type}, text_key long, name long, size long, bits binary, seen long")
 
     def shared_keys(self) -> DataFrame:
-        """(key, name, low, high): sets under keys that others have too, with the key's first and last set."""
+        """(key, name, low, high, n): sets under keys that others have too, with the key's first and last set and
+        how many it has."""
         n, percent = self.n, self.percent
         frequent = self.docs.sparkSession.sparkContext.broadcast(self.frequent)
 
@@ -257,14 +256,14 @@ class ShingleJoin:
 
         listed = self.docs.select("text").mapInArrow(keys, "key long, name long")
         of_key = Window.partitionBy("key")
-        return listed.select("key", "name", F.min("name").over(of_key).alias("low"), F.max("name").over(of_key).alias("high")).where("low != high").distinct()
+        shared = listed.select("key", "name", F.min("name").over(of_key).alias("low"), F.max("name").over(of_key).alias("high")).where("low != high")
+        return shared.distinct().withColumn("n", F.count("*").over(of_key))
 
     def likely(self, pairs: DataFrame) -> DataFrame:
         """Those of the pairs (a, b) that sizes and bitmaps leave."""
         percent = self.percent
         side = lambda x: self.sets.select(F.col("name").alias(x), F.col("size").alias(f"size_{x}"), F.col("bits").alias(f"bits_{x}"))
         fits = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
-        sized = pairs.join(side("a").drop("bits_a"), "a").join(side("b").drop("bits_b"), "b").where(fits).select("a", "b")
 
         def rule_out(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for p in parts:
@@ -273,21 +272,22 @@ class ShingleJoin:
                 swap = bitmaps.size[a] > bitmaps.size[b]
                 yield p.loc[bitmaps.leeway(np.where(swap, b, a), np.where(swap, a, b), percent) >= 0, ["a", "b"]]
 
-        return sized.join(side("a"), "a").join(side("b"), "b").mapInPandas(rule_out, "a long, b long")
+        return pairs.join(side("a"), "a").join(side("b"), "b").where(fits).mapInPandas(rule_out, "a long, b long")
 
     def texts(self, names: DataFrame) -> DataFrame:
         """(name, text): a text of each of the named sets."""
         # As these are written, Spark knows before it plans the join whether they are few enough to send to the
         # texts. If not, it sends Bloom filters of at most 8 MB and shuffles the texts that pass.
-        needed = written(names.distinct().join(self.sets, "name").select("name", "size", "row.id", "row.text_key"), "candidate-rows")
+        needed = names.distinct().join(self.sets, "name").select("name", "size", "row.id", "row.text_key")
+        needed = written(in_few_files(needed), "candidate-rows")
         with bloom_filters(needed.sparkSession):
-            return written(
+            texts = (
                 self.docs.withColumn("text_key", F.xxhash64("text"))
                 .join(needed.where("size > 0"), ["id", "text_key"])  # Spark makes filters of filtered tables only
                 .select("name", "text")
-                .dropDuplicates(["name"]),
-                "candidate-texts",
+                .dropDuplicates(["name"])
             )
+            return written(in_few_files(texts), "candidate-texts")
 
     def links(self, pairs: DataFrame) -> DataFrame:
         """Those of the pairs whose texts are similar."""
@@ -308,21 +308,23 @@ class ShingleJoin:
 
     @staticmethod
     def long_lists(shared: DataFrame) -> DataFrame:
-        """Those rows of `shared` whose keys have more than three sets: of fewer, all pairs have met. Of keys
-        with the same sets, such as those of one passage, one is enough."""
-        mark = lambda seed: F.bit_xor(F.xxhash64("name", F.lit(seed))).alias(f"mark_{seed}")
-        lists = shared.groupBy("key").agg(F.count("*").alias("n"), mark(1), mark(2)).where("n > 3")
-        return shared.join(lists.groupBy("n", "mark_1", "mark_2").agg(F.min("key").alias("key")).select("key"), "key").select("key", "name")
+        """(key, name) of those keys of `shared` that have more than three sets: of fewer, all pairs have met.
+
+        Keys with the same first and last set become one, with the sets of all. They mostly come from one passage
+        and have much the same sets, which then meet once and not again under every key."""
+        return shared.where("n > 3").select(F.xxhash64("low", "high").alias("key"), "name").distinct()
 
     def _by_key(self, listed: DataFrame, groups: DataFrame, per_set: DataFrame) -> DataFrame:
         """Rows (key, p, q, block, name, own, size and the columns of `per_set`) of keys whose sets are not yet of
         one group, together and in order of size for each (key, p, q).
 
         The sets of a key are numbered by size and cut into blocks. Blocks p and q of a key meet once."""
-        placed = listed.join(groups.withColumnRenamed("node", "name"), "name", "left").select("key", "name", F.coalesce("component", "name").alias("own"))
-        mixed = placed.groupBy("key").agg(F.min("own").alias("first"), F.max("own").alias("last"), F.count("*").alias("n")).where("first != last")
-        rows = placed.join(mixed.select("key", "n"), "key").join(self.sets.select("name", "size"), "name")
-        place = F.row_number().over(Window.partitionBy("key").orderBy("size", "name")) - 1
+        sets = self.sets.select("name", "size").join(groups.withColumnRenamed("node", "name"), "name", "left")
+        placed = listed.join(sets, "name").select("key", "name", "size", F.coalesce("component", "name").alias("own"))
+        of_key = Window.partitionBy("key")
+        mixed = placed.withColumns({"first": F.min("own").over(of_key), "last": F.max("own").over(of_key), "n": F.count("*").over(of_key)})
+        rows = mixed.where("first != last")
+        place = F.row_number().over(of_key.orderBy("size", "name")) - 1
         rows = rows.withColumn("block", F.floor(place / self.block).cast("int"))
         rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.floor((F.col("n") - 1) / self.block).cast("int"))))
         rows = rows.select("key", F.least("block", "other").alias("p"), F.greatest("block", "other").alias("q"), "block", "name", "own", "size")
@@ -399,9 +401,9 @@ class ShingleJoin:
         first = met.select(F.least("name", "other").alias("a"), F.greatest("name", "other").alias("b")).distinct()
         links = written(self.links(written(self.likely(first), "pairs")), "links")
         found = components(links)
-        listed = written(self.long_lists(shared), "long-lists")
+        listed = written(in_few_files(self.long_lists(shared)), "long-lists")
         grouped = lambda links: components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionAll(links))
-        pairs = written(self.nearest(listed, found), "pairs")
+        pairs = written(in_few_files(self.nearest(listed, found)), "pairs")
         found = grouped(self.links(pairs.where("NOT left_out").select("a", "b")))
         listed = written(listed.join(pairs.where("left_out").select(F.col("a").alias("key")), "key", "left_semi"), "open-lists")
         if not listed.isEmpty():

@@ -20,3 +20,9 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def in_few_files(df: DataFrame) -> DataFrame:
+    """df in at most four partitions a core, for small rows dealt evenly: with more, opening and closing the files
+    takes longer than the rows do."""
+    return df.coalesce(4 * df.sparkSession.sparkContext.defaultParallelism)
