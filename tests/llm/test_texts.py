@@ -3,8 +3,10 @@
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 pytest.importorskip("tripflow.llm.words")
@@ -157,6 +159,21 @@ def test_codec_gives_the_librarys_ids(docs, no_docs):
     assert bpe_codec.coded(no_docs).count() == 0
 
 
+def test_codec_holds_few_texts_at_a_time():
+    texts = ["", *(f"{i} " * 2000 for i in range(2000)), "long " * 500_000, "é", ""]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts)], ["text"])
+    found = hashlib.sha256()
+    tracemalloc.start()
+    try:
+        for part in bpe_codec._texts(iter([batch])):
+            found.update("|".join([*part, ""]).encode())
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found.digest() == hashlib.sha256("|".join([*texts, ""]).encode()).digest()
+    assert peak < 12e6 < batch.nbytes
+
+
 def test_chunked_counts_are_those_of_whole_texts():
     bpe = load(default_path())
     for text in texts():

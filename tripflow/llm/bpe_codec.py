@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tripflow.llm.byte_bpe import ByteBpe, default_path, load
 from tripflow.llm.tables import read_table
-from tripflow.llm.words import _BASE, _INVERSE, _power_tables, mix
+from tripflow.llm.words import _BASE, _INVERSE, _power_tables, mix, slices
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 _kinds: list[np.ndarray] = []
@@ -165,10 +165,10 @@ class Lexicon:
         return np.where(lost, -1, number)
 
 
-def frequent_words(docs: DataFrame, text_col: str = "text", size: int = 32_768, min_in_batch: int = 4) -> list[bytes]:
+def frequent_words(docs: DataFrame, text_col: str = "text", size: int = 32_768, min_in_batch: int = 2) -> list[bytes]:
     """The `size` most frequent words of all texts.
 
-    Each batch sends on the words it holds at least `min_in_batch` times, so rare words never travel. The
+    Each 1 MB of text sends on the words it holds at least `min_in_batch` times, so rare words never travel. The
     lexicon only saves time: any choice of words gives the same ids.
     """
 
@@ -186,18 +186,15 @@ def frequent_words(docs: DataFrame, text_col: str = "text", size: int = 32_768,
     return [bytes(r["word"]) for r in top.collect()]
 
 
-def _texts(batches: Iterator[pa.RecordBatch], characters: int = 1 << 21) -> Iterator[list[str]]:
-    """The last column's texts, in lists of about so many characters."""
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[str]]:
+    """The last column's texts, in lists of about 1 MB.
+
+    Encoding takes many times the memory of its texts, and a Python worker keeps most of it for later tasks.
+    """
     for batch in batches:
-        held, size = [], 0
-        for text in batch.column(batch.num_columns - 1).to_pylist():
-            held.append(text)
-            size += len(text)
-            if size >= characters:
-                yield held
-                held, size = [], 0
-        if held:
-            yield held
+        column = batch.column(batch.num_columns - 1)
+        for rows in slices(column):
+            yield column[rows.start : rows.stop].to_pylist()
 
 
 class Codec:

@@ -21,12 +21,11 @@ from contextlib import contextmanager
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tripflow.llm.components import components
 from tripflow.llm.tables import in_few_files, read_table, written
-from tripflow.llm.words import Words, batches, mix, ngrams
+from tripflow.llm.words import Words, batches, mix, ngrams, slices
 
 _COUNTERS = 1 << 20
 _GRAMS_AT_ONCE = 1 << 21
@@ -82,13 +81,6 @@ def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * both >= percent * (len(a) + len(b) - both)
 
 
-def slices(column: pa.Array, max_bytes: int = 1 << 20) -> Iterator[slice]:
-    """Ranges of rows with about `max_bytes` of text each; a longer text has one of its own."""
-    part = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)) // max_bytes
-    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(column)]
-    return (slice(a, b) for a, b in zip(cuts, cuts[1:]) if b > a)
-
-
 def whole_groups(parts: Iterator[pd.DataFrame], columns: list[str]) -> Iterator[pd.DataFrame]:
     """Frames sorted by `columns`, cut anew so that no group lies in two of them."""
     rest = None
