@@ -38,13 +38,18 @@ class RecordArchive:
         """
         fresh = records.withColumn("day", F.to_date("timestamp")).dropDuplicates(IDENTITY).persist()
         try:
-            days = [r[0] for r in fresh.select("day").distinct().collect()]  # one for each day
-            stored = self.read().where(F.col("day").isin(days)).select(*IDENTITY)
+            stored = self._stored_beside(fresh)
             new = fresh.join(stored, IDENTITY, "left_anti")
             new.hint("rebalance", "source", "day").write.mode("append").partitionBy("source", "day").parquet(self.root)
         finally:
             fresh.unpersist()
 
+    def _stored_beside(self, records: DataFrame) -> DataFrame:
+        """Identities of stored records, read only from folders of the sources and days that ``records`` have."""
+        folders = records.select("source", "day").distinct().collect()  # one for each source and day
+        sources, days = {r.source for r in folders}, {r.day for r in folders}
+        return self.read().where(F.col("source").isin(sources) & F.col("day").isin(days)).select(*IDENTITY)
+
     def positions(self) -> DataFrame:
         """The last offset archived of each partition or shard, from which a new stream could go on."""
         # Offsets are digits, so of two the longer one is greater.
