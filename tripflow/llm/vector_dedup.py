op10_vector_dedup: rate the members of a list with one matrix product

Symptom: op10_vector_dedup spends more Python time on rating vectors by their codes than on all else.
Evidence: run alone, about 575 million ratings of 51,282 vectors took some 38 CPU seconds (measured on every eighth list), as each of the eight codes was looked up for each pair. In the query, the search stage took 42 and 47 task seconds in two runs.
Fix: a task decodes the members of its list once and multiplies them with the queries, which gives the same ratings. The few near ones are then found in the flat result.
Effect: at 0.6 GB of input CPU 440 -> 409 s, shuffle 3.60 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 6830 -> 3092 s, shuffle 57.04 -> 57.04 GB, spill 0.00 -> 0.00 GB, read 5.38 -> 5.38 GB, longest task 130 -> 117 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 0.6 GB of input CPU 432 -> 382 s, shuffle 2.46 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -2,7 +2,8 @@
 
 A coarse codebook deals unit vectors to inverted lists; what a vector has beyond its list's centre is coded
 in subspaces, one byte each. A vector looks into all lists that could hold one of its near copies, rates
-their members by table look-ups on the codes, and takes the exact cosine of those near enough.
+their members as the codes have them, and takes the exact cosine of those near enough. A task decodes the
+members of a list once, so that one matrix product rates them for many vectors.
 
 Equal vectors are searched once. A long list is dealt out in blocks, and each block of queries meets each
 block of members in a task of its own. A task sends on counts and one link for each vector, not its pairs.
@@ -61,12 +62,9 @@ class Index:
         far = (self.centres**2).sum(axis=1) - 2 * (x @ self.centres.T)
         return np.nonzero(far <= far.min(axis=1, keepdims=True) + self.margin)
 
-    def ratings(self, queries: np.ndarray, own: int, codes: np.ndarray) -> np.ndarray:
-        """Inner product of each query with each member as its codes have it."""
-        out = np.repeat((queries @ self.centres[own])[:, None], codes.shape[1], axis=1)
-        for query, part, code in zip(np.array_split(queries, len(self.parts), axis=1), self.parts, codes):
-            out += (query @ part.T)[:, code]
-        return out
+    def decoded(self, own: int, codes: np.ndarray) -> np.ndarray:
+        """The vectors of a list as their codes have them. Inner products with these rate its members."""
+        return self.centres[own] + np.concatenate([part[code] for part, code in zip(self.parts, codes)], axis=1)
 
 
 def _matrix(vectors: pd.Series) -> np.ndarray:
@@ -176,11 +174,12 @@ def similar_vectors(
         if not len(queries) or not len(members):
             return none
         x, own = _matrix(group["x"]), int(group["list"].iloc[0])
-        codes = index.value.codes(x[members], own)
+        coded = index.value.decoded(own, index.value.codes(x[members], own))
         a, b = [], []
         for at in range(0, len(queries), 256):
             some = queries[at : at + 256]
-            q, m = np.nonzero(index.value.ratings(x[some], own, codes) >= threshold - slack)
+            near = np.flatnonzero(x[some] @ coded.T >= threshold - slack)  # much faster than nonzero on rows and columns
+            q, m = np.divmod(near, len(members))
             for i in range(0, len(q), 1 << 16):
                 qi, mi = some[q[i : i + (1 << 16)]], members[m[i : i + (1 << 16)]]
                 linked = (np.einsum("ij,ij->i", x[qi], x[mi]) >= threshold) & (reps[qi] != reps[mi])
