@@ -114,6 +114,33 @@ def test_sets_of_one_passage_meet_once(spark):
     assert sorted(map(sorted, lists.values())) == [list(range(10)), [0, 2, 3, 5]]
 
 
+def test_sizes_are_compared_before_bitmaps_are_sent(spark):
+    docs = spark.createDataFrame([(i, " ".join(f"w{k}" for k in range(n))) for i, n in enumerate((24, 25, 44, 90))], "doc_id long, text string")
+    join = shingle_join.ShingleJoin(docs)
+    names = [r.name for r in join.sets.orderBy("size").collect()]
+    pairs = spark.createDataFrame([(names[0], names[1]), (names[0], names[3])], "a long, b long")
+    likely = join.likely(pairs)
+    assert [tuple(r) for r in likely.collect()] == [(names[0], names[1])]
+    # From the last join down: its other side has only pairs that are near in size.
+    last, earlier, *_ = (line for line in likely._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join Inner" in line)
+    assert "size" not in last and "least(size_a" in earlier
+    # The same holds for the sets of one key: the third and fourth have no other near in size.
+    listed = spark.createDataFrame([(1, name) for name in names], "key long, name long")
+    groups = spark.createDataFrame([], "node long, component long")
+    assert [r.name for r in join._by_key(listed, groups, join.sets.select("name", "bits")).collect()] == names[:2]
+
+
+def test_near_duplicates_with_repeated_and_missing_ids(spark):
+    words = [f"w{k}" for k in range(60)]
+    one, other, third = " ".join(words), " ".join([*words, "x"]), " ".join(["y", *words, "x"])
+    rows = [(5, one), (5, one), (5, other), (7, other), (7, third), (8, None), (8, "")]
+    found = shingle_join.ShingleJoin(spark.createDataFrame(rows, "doc_id long, text string")).groups()
+    assert sorted(map(tuple, found.collect())) == [(5, 56, 5), (5, 56, 5), (5, 57, 5), (7, 57, 5), (7, 58, 5), (8, 0, 8), (8, 0, 8)]
+    # A text that only rows without an id have cannot be looked up, so it links with no other.
+    found = shingle_join.ShingleJoin(spark.createDataFrame([(1, one), (None, other), (2, third)], "doc_id long, text string")).groups()
+    assert {r.doc_id: r.component_id for r in found.collect()} == {1: 1, None: None, 2: 1}
+
+
 def test_repeated_passages(docs, no_docs):
     lists = [WORD.findall(t or "") for t in texts()]
     runs = Counter(tuple(w[i : i + 35]) for w in lists for i in range(len(w) - 34))

@@ -264,7 +264,9 @@ class ShingleJoin:
                 swap = bitmaps.size[a] > bitmaps.size[b]
                 yield p.loc[bitmaps.leeway(np.where(swap, b, a), np.where(swap, a, b), percent) >= 0, ["a", "b"]]
 
-        return pairs.join(side("a"), "a").join(side("b"), "b").where(fits).mapInPandas(rule_out, "a long, b long")
+        # Sizes rule out most pairs, so the first join brings no bitmaps.
+        near = pairs.join(side("a").drop("bits_a"), "a").join(side("b"), "b").where(fits).drop("size_a")
+        return near.join(side("a"), "a").mapInPandas(rule_out, "a long, b long")
 
     def texts(self, names: DataFrame) -> DataFrame:
         """(name, text): a text of each of the named sets."""
@@ -276,8 +278,8 @@ class ShingleJoin:
             texts = (
                 self.docs.withColumn("text_key", F.xxhash64("text"))
                 .join(needed.where("size > 0"), ["id", "text_key"])  # Spark makes filters of filtered tables only
+                .dropDuplicates(["id", "text_key", "name"])  # one for each name, and found where the join has them
                 .select("name", "text")
-                .dropDuplicates(["name"])
             )
             return written(in_few_files(texts), "candidate-texts")
 
@@ -310,14 +312,17 @@ class ShingleJoin:
         """Rows (key, p, q, block, name, own, size and the columns of `per_set`) of keys whose sets are not yet of
         one group, together and in order of size for each (key, p, q).
 
-        The sets of a key are numbered by size and cut into blocks. Blocks p and q of a key meet once."""
+        The sets of a key are numbered by size and cut into blocks. Blocks p and q of a key meet once. Sets whose
+        neighbours in order of size are too small and too large to be similar are left out."""
         sets = self.sets.select("name", "size").join(groups.withColumnRenamed("node", "name"), "name", "left")
         placed = listed.join(sets, "name").select("key", "name", "size", F.coalesce("component", "name").alias("own"))
         of_key = Window.partitionBy("key")
         mixed = placed.withColumns({"first": F.min("own").over(of_key), "last": F.max("own").over(of_key), "n": F.count("*").over(of_key)})
         rows = mixed.where("first != last")
-        place = F.row_number().over(of_key.orderBy("size", "name")) - 1
-        rows = rows.withColumn("block", F.floor(place / self.block).cast("int"))
+        by_size = of_key.orderBy("size", "name")
+        place = F.row_number().over(by_size) - 1
+        rows = rows.withColumns({"block": F.floor(place / self.block).cast("int"), "below": F.lag("size").over(by_size), "above": F.lead("size").over(by_size)})
+        rows = rows.where(f"100 * below >= {self.percent} * size OR 100 * size >= {self.percent} * above")
         rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.floor((F.col("n") - 1) / self.block).cast("int"))))
         rows = rows.select("key", F.least("block", "other").alias("p"), F.greatest("block", "other").alias("q"), "block", "name", "own", "size")
         return rows.join(per_set, "name").repartition("key", "p", "q").sortWithinPartitions("key", "p", "q", "size", "name")
@@ -393,7 +398,8 @@ class ShingleJoin:
         first = met.select(F.least("name", "other").alias("a"), F.greatest("name", "other").alias("b")).distinct()
         links = written(self.links(written(self.likely(first), "pairs")), "links")
         found = components(links)
-        listed = written(in_few_files(self.long_lists(shared)), "long-lists")
+        unmet = shared.where("name != low AND name != high")  # a key's first and last set have met all its others
+        listed = written(in_few_files(self.long_lists(unmet)), "long-lists")
         grouped = lambda links: components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionAll(links))
         pairs = written(in_few_files(self.nearest(listed, found)), "pairs")
         found = grouped(self.links(pairs.where("NOT left_out").select("a", "b")))
